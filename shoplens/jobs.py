@@ -25,7 +25,7 @@ from shoplens.plans import (
     reporting,
     retention,
 )
-from shoplens.sources.tables import ShopTables
+from shoplens.sources.tables import ShopTables, table_path
 from shoplens.workspace import job_dir
 
 
@@ -204,7 +204,9 @@ def sample_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def quarantine_web_events(spark: SparkSession, table_dir: str) -> DataFrame:
-    return quality.quarantine_web_events(_t(spark, table_dir).events)
+    from shoplens.streaming.ingest import quarantined_web_events
+    return quarantined_web_events(spark, table_path(table_dir, "web_events"),
+                                  job_dir(spark, "web_event_ingest", table_dir))
 
 
 def referential_integrity_report(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -389,3 +391,34 @@ def user_sessions_by_gap(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def shared_session_account_groups(spark: SparkSession, table_dir: str) -> DataFrame:
     return journeys.shared_session_account_groups(_t(spark, table_dir).events)
+
+
+# Streams -------------------------------------------------------------------
+
+def ingest_web_events(spark: SparkSession, table_dir: str) -> DataFrame:
+    from shoplens.streaming.ingest import ingest_web_events as ingest
+    return ingest(spark, table_path(table_dir, "web_events"), job_dir(spark, "web_event_ingest", table_dir))
+
+
+def stream_event_counts_hourly(spark: SparkSession, table_dir: str) -> DataFrame:
+    from shoplens.streaming import reports
+    return reports.stream_event_counts_hourly(spark, table_path(table_dir, "web_events"),
+                                              job_dir(spark, "stream_event_counts_hourly", table_dir))
+
+
+def stream_item_views_sliding(spark: SparkSession, table_dir: str) -> DataFrame:
+    from shoplens.streaming import reports
+    return reports.stream_item_views_sliding(spark, table_path(table_dir, "web_events"),
+                                             job_dir(spark, "stream_item_views_sliding", table_dir))
+
+
+def stream_user_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
+    from shoplens.streaming import stateful
+    return stateful.stream_user_sessions(spark, table_path(table_dir, "web_events"),
+                                         job_dir(spark, "stream_user_sessions", table_dir))
+
+
+def stream_login_funnel(spark: SparkSession, table_dir: str) -> DataFrame:
+    from shoplens.streaming import stateful
+    return stateful.stream_login_funnel(spark, table_path(table_dir, "web_events"),
+                                        job_dir(spark, "stream_login_funnel", table_dir))
