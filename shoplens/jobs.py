@@ -29,8 +29,9 @@ from shoplens.sources.tables import ShopTables, table_path
 from shoplens.workspace import job_dir
 
 
-def _t(spark: SparkSession, table_dir: str) -> ShopTables:
-    return ShopTables(spark, table_dir)
+def _t(spark: SparkSession, table_dir) -> ShopTables:
+    """Tables of a folder; an already configured ``ShopTables`` (such as a date range) passes through."""
+    return table_dir if isinstance(table_dir, ShopTables) else ShopTables(spark, table_dir)
 
 
 # Catalogue -----------------------------------------------------------------
@@ -422,3 +423,15 @@ def stream_login_funnel(spark: SparkSession, table_dir: str) -> DataFrame:
     from shoplens.streaming import stateful
     return stateful.stream_login_funnel(spark, table_path(table_dir, "web_events"),
                                         job_dir(spark, "stream_login_funnel", table_dir))
+
+
+def daily_metrics_refresh(spark: SparkSession, table_dir: str) -> DataFrame:
+    from shoplens.streaming.metrics import refresh_daily_metrics
+    return refresh_daily_metrics(spark, table_path(table_dir, "web_events"), table_path(table_dir, "purchases"),
+                                 table_path(table_dir, "line_items"),
+                                 job_dir(spark, "daily_metrics", table_dir))
+
+
+def shop_report_bundle(spark: SparkSession, table_dir: str) -> DataFrame:
+    from shoplens.bundle import write_shop_reports
+    return write_shop_reports(spark, table_dir, job_dir(spark, "shop_reports", table_dir))

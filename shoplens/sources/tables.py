@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.sources.schemas import SCHEMAS
 
@@ -20,14 +21,44 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
 
 
 class ShopTables:
-    """Lazy accessors for the six shop tables of one folder."""
+    """Lazy accessors for the six shop tables of one folder.
 
-    def __init__(self, spark: SparkSession, table_dir: str):
+    With ``start`` and/or ``end`` (ISO dates, both included) the activity
+    tables are limited to that date range: clickstream events by event
+    date, orders by order date, order lines to those orders, and change-log
+    rows by change date. Accounts and the catalogue are reference data and
+    stay whole.
+    """
+
+    def __init__(self, spark: SparkSession, table_dir: str, start: str | None = None,
+                 end: str | None = None):
         self.spark = spark
         self.table_dir = table_dir
+        self.start = start
+        self.end = end
+
+    def _in_range(self, df: DataFrame, ts: str) -> DataFrame:
+        d = F.to_date(F.col(ts))
+        if self.start:
+            df = df.where(d >= F.lit(self.start).cast("date"))
+        if self.end:
+            df = df.where(d <= F.lit(self.end).cast("date"))
+        return df
 
     def _read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.table_dir, name)
+        df = read_table(self.spark, self.table_dir, name)
+        if not (self.start or self.end):
+            return df
+        if name == "web_events":
+            return self._in_range(df, "event_time")
+        if name == "purchases":
+            return self._in_range(df, "created_timestamp")
+        if name == "item_field_history":
+            return self._in_range(df, "changed_timestamp")
+        if name == "line_items":
+            orders = self._in_range(read_table(self.spark, self.table_dir, "purchases"), "created_timestamp")
+            return df.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+        return df
 
     @property
     def users(self) -> DataFrame:
