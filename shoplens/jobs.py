@@ -435,3 +435,21 @@ def daily_metrics_refresh(spark: SparkSession, table_dir: str) -> DataFrame:
 def shop_report_bundle(spark: SparkSession, table_dir: str) -> DataFrame:
     from shoplens.bundle import write_shop_reports
     return write_shop_reports(spark, table_dir, job_dir(spark, "shop_reports", table_dir))
+
+
+# Models --------------------------------------------------------------------
+
+def order_volume_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
+    from shoplens.models.forecast import order_volume_forecast as forecast
+    return forecast(_t(spark, table_dir).purchases)
+
+
+def return_propensity_model(spark: SparkSession, table_dir: str) -> DataFrame:
+    from shoplens.models.propensity import return_propensity
+    return return_propensity(_t(spark, table_dir).events)
+
+
+def purchase_propensity_model(spark: SparkSession, table_dir: str) -> DataFrame:
+    from shoplens.models.propensity import purchase_propensity
+    t = _t(spark, table_dir)
+    return purchase_propensity(t.events, t.items)
