@@ -20,6 +20,7 @@ from shoplens.plans import (
     funnels,
     history,
     journeys,
+    merchandising,
     orders,
     quality,
     reporting,
@@ -323,6 +324,16 @@ def cart_abandonment_daily(spark: SparkSession, table_dir: str) -> DataFrame:
     return funnels.cart_abandonment_daily(_t(spark, table_dir).events)
 
 
+def session_funnel_by_locale(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir)
+    return funnels.session_funnel_by_locale(t.events, t.users)
+
+
+def abandoned_cart_items(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir)
+    return merchandising.abandoned_cart_items(t.events, t.items)
+
+
 # Change log ----------------------------------------------------------------
 
 def availability_at_order(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -348,6 +359,11 @@ def list_price_changes(spark: SparkSession, table_dir: str) -> DataFrame:
     return history.list_price_changes(_t(spark, table_dir).history)
 
 
+def item_price_elasticity(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir)
+    return merchandising.item_price_elasticity(t.history, t.purchases, t.lines)
+
+
 def current_item_state(spark: SparkSession, table_dir: str) -> DataFrame:
     t = _t(spark, table_dir)
     return history.current_item_state(t.items, t.history)
