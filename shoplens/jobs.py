@@ -27,7 +27,7 @@ from shoplens.plans import (
     retention,
 )
 from shoplens.sources.tables import ShopTables, table_path
-from shoplens.workspace import job_dir
+from shoplens.workspace import job_dir, shared_dir
 
 
 def _t(spark: SparkSession, table_dir) -> ShopTables:
@@ -407,6 +407,7 @@ def user_sessions_by_gap(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def shared_session_account_groups(spark: SparkSession, table_dir: str) -> DataFrame:
+    shared_dir(spark)  # the component search checkpoints each round
     return journeys.shared_session_account_groups(_t(spark, table_dir).events)
 
 
