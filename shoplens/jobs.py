@@ -334,6 +334,11 @@ def abandoned_cart_items(spark: SparkSession, table_dir: str) -> DataFrame:
     return merchandising.abandoned_cart_items(t.events, t.items)
 
 
+def session_exit_items(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir)
+    return merchandising.session_exit_items(t.events, t.items)
+
+
 def category_funnel_daily(spark: SparkSession, table_dir: str) -> DataFrame:
     t = _t(spark, table_dir)
     return merchandising.category_funnel_daily(t.events, t.items, t.purchases, t.lines)
