@@ -197,6 +197,10 @@ def session_user_backfill(spark: SparkSession, table_dir: str) -> DataFrame:
     return event_log.session_user_backfill(_t(spark, table_dir).events)
 
 
+def hourly_traffic_profile(spark: SparkSession, table_dir: str) -> DataFrame:
+    return event_log.hourly_traffic_profile(_t(spark, table_dir).events)
+
+
 def event_transition_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return event_log.event_transition_counts(_t(spark, table_dir).events)
 

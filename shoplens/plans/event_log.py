@@ -161,3 +161,20 @@ def sample_sessions(events: DataFrame, fraction: float = 0.01, seed: int = 42) -
     e = distinct_events(events, ["user_id", "session_id", "event_name", "event_time", "item_id"])
     return (e.where(F.col("session_id").isNotNull() & (u < F.lit(fraction)))
             .select("id", "user_id", "session_id", "event_name", "event_time", "item_id"))
+
+
+def hourly_traffic_profile(events: DataFrame) -> DataFrame:
+    """Per weekday (1 = Sunday .. 7 = Saturday) and hour of event time: events,
+    sessions, signed-in accounts and the dates that had traffic in that hour.
+
+    Repeated deliveries count once. The distinct counts are one aggregation
+    that Spark combines map-side per (weekday, hour, value), so a session or
+    account holding a large share of the log shrinks to one row per task
+    before the shuffle; the result has at most 168 rows.
+    """
+    e = distinct_events(events, ["session_id", "user_id", "event_time"])
+    return e.groupBy(F.dayofweek("event_time").alias("day_of_week"), F.hour("event_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct("user_id").alias("signed_in_users"),
+        F.count_distinct(F.to_date("event_time")).alias("active_days"))
