@@ -343,6 +343,11 @@ def session_exit_items(spark: SparkSession, table_dir: str) -> DataFrame:
     return merchandising.session_exit_items(t.events, t.items)
 
 
+def price_band_conversion(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir)
+    return merchandising.price_band_conversion(t.events, t.items, t.purchases, t.lines)
+
+
 def category_funnel_daily(spark: SparkSession, table_dir: str) -> DataFrame:
     t = _t(spark, table_dir)
     return merchandising.category_funnel_daily(t.events, t.items, t.purchases, t.lines)
