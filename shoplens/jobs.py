@@ -348,6 +348,11 @@ def price_band_conversion(spark: SparkSession, table_dir: str) -> DataFrame:
     return merchandising.price_band_conversion(t.events, t.items, t.purchases, t.lines)
 
 
+def first_view_to_order_days(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir)
+    return merchandising.first_view_to_order_days(t.events, t.items, t.purchases, t.lines)
+
+
 def category_funnel_daily(spark: SparkSession, table_dir: str) -> DataFrame:
     t = _t(spark, table_dir)
     return merchandising.category_funnel_daily(t.events, t.items, t.purchases, t.lines)
