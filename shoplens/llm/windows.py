@@ -112,23 +112,28 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray):
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every run of bytes [start, end); equal runs have equal hashes."""
+    factor = 0x100000001B3
+    power = np.full(len(data) + 1, factor, np.uint64)
+    power[0] = 1
+    np.multiply.accumulate(power, out=power)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:-1], out=total[1:])
+    undo = np.full(len(data) + 1, pow(factor, -1, 1 << 64), np.uint64)
+    undo[0] = 1
+    np.multiply.accumulate(undo, out=undo)
+    return mix((total[ends] - total[starts]) * undo[starts] + (ends - starts).astype(np.uint64))
+
+
 class WordUnits:
     """Texts as words, which are maximal runs without ASCII white space."""
 
     def units(self, data: np.ndarray, offsets: np.ndarray):
         starts, ends, per_text = word_bounds(data, offsets)
-        power = np.full(len(data) + 1, 0x100000001B3, np.uint64)
-        power[0] = 1
-        np.multiply.accumulate(power, out=power)
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:-1], out=total[1:])
-        back = pow(0x100000001B3, -1, 1 << 64)
-        undo = np.full(len(data) + 1, back, np.uint64)
-        undo[0] = 1
-        np.multiply.accumulate(undo, out=undo)
-        base = mix((total[ends] - total[starts]) * undo[starts] + (ends - starts).astype(np.uint64))
         joined, ends_in, starts_in = self._joined(data, starts, ends)
-        return base, 1, per_text, lambda a, b: joined[starts_in[a]:ends_in[b - 1]]
+        return (run_hashes(data, starts, ends), 1, per_text,
+                lambda a, b: joined[starts_in[a]:ends_in[b - 1]])
 
     @staticmethod
     def _joined(data, starts, ends):
@@ -152,7 +157,7 @@ class Kind:
     grams: tuple[int, ...]
 
 
-def _chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+def text_chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of rows with about CHUNK bytes together; a longer text is a range of its own."""
     a = 0
     while a < len(offsets) - 1:
@@ -189,7 +194,7 @@ def _find_stretches(kind: Kind, k: int) -> Callable:
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
             keys = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("k1", "k2", "n")]
-            for a, b in _chunks(offsets):
+            for a, b in text_chunks(offsets):
                 part = offsets[a:b + 1]
                 base, span, per_text, cut = kind.units.units(data[part[0]:part[-1]], part - part[0])
                 at, count, anchor, name = stretches(kind, k, base, span, per_text)
@@ -214,7 +219,7 @@ def _cut_stretches(kind: Kind) -> Callable:
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
             wanted = batch.column("wanted")
-            for a, b in _chunks(offsets):
+            for a, b in text_chunks(offsets):
                 part = offsets[a:b + 1]
                 _, _, per_text, cut = kind.units.units(data[part[0]:part[-1]], part - part[0])
                 rows = []
