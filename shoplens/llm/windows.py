@@ -157,11 +157,11 @@ class Kind:
     grams: tuple[int, ...]
 
 
-def text_chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with about CHUNK bytes together; a longer text is a range of its own."""
+def text_chunks(offsets: np.ndarray, size: int = CHUNK) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with about ``size`` bytes together; a longer text is a range of its own."""
     a = 0
     while a < len(offsets) - 1:
-        b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + CHUNK, side="right")) - 1)
+        b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + size, side="right")) - 1)
         yield a, b
         a = b
 
