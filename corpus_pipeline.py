@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import byte_bpe, queries
 from shoplens.llm.automaton import remove_repeated_passages
-from shoplens.llm.decontaminate import with_leaks
+from shoplens.llm.decontaminate import without_leaks
 from shoplens.llm.scratch import stored
 from shoplens.llm.shingle_join import link_similar_texts
 
@@ -39,7 +39,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFra
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    return with_leaks(docs, queries.table(spark, table_dir, "benchmark")).where("size(leaks) = 0").select(*docs.columns)
+    return without_leaks(docs, queries.table(spark, table_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

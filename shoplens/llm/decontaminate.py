@@ -9,6 +9,9 @@ SQL expressions.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from shoplens.llm.scratch import stored
 
 MASKS = ("1111011", "11011011", "1110000111")
 SHORTEST = min(map(len, MASKS))
+BLOCK = 200_000  # words of test items that are broadcast at once, with three seeds each
 
 
 def words_of(text: Column) -> Column:
@@ -35,51 +39,59 @@ def _windows(rows: DataFrame) -> DataFrame:
             .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - SHORTEST))))
 
 
-def _overlap(hit: Column, least_words: int, share: float) -> Column:
-    """What ``hit`` (item, offset, item_words) shares with ``__words``: item, first word, words alike, and if it is a leak."""
-    begin, end = F.greatest(F.lit(0), -hit.offset), F.least(F.size(hit.item_words), F.size("__words") - hit.offset)
-    same = F.transform(F.sequence(begin, end - 1), lambda i: F.when(
-        F.get("__words", hit.offset + i) == F.get(hit.item_words, i), 1).otherwise(0))
-    span = F.least(F.lit(least_words), F.size(hit.item_words))
+def _leak(least_words: int, share: float) -> Column:
+    """Whether ``region``, the words that lie along ``item_words`` from word ``skip`` on, has a stretch of them; else null."""
+    same = F.transform("region", lambda word, i: F.when(word == F.get("item_words", F.col("skip") + i), 1).otherwise(0))
+    span = F.least(F.lit(least_words), F.size("item_words"))
     total = lambda values: F.aggregate(values, F.lit(0), lambda n, x: n + x)
-    dense = F.when(end - begin >= span, F.exists(F.sequence(F.lit(1), end - begin - span + 1),
+    dense = F.when(F.size("region") >= span, F.exists(F.sequence(F.lit(1), F.size("region") - span + 1),
                    lambda i: total(F.slice(same, i, span)) >= share * span)).otherwise(False)
-    return F.struct(hit.item.alias("item"), (hit.offset + begin).alias("start"), total(same).alias("n_alike"),
-                    dense.alias("leak"))
+    return F.when(dense, total(same))
 
 
-def with_leaks(docs: DataFrame, tests: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",
-               least_words: int = 12, share: float = 0.8) -> DataFrame:
-    """``docs`` with ``leaks``: the test items that a text holds a passage of; it replaces a column of that name.
+def find_leaks(docs: DataFrame, tests: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: str = "text",
+               item: str = "item_id", item_text: str = "text", least_words: int = 12, share: float = 0.8) -> DataFrame:
+    """A row for each passage of a test item in a text: the columns ``keep`` of ``docs``, item, start, n_alike.
 
     A passage counts if, of some ``least_words`` neighbouring words of the item
     (all words of a shorter one), at least ``share`` stand in the same order
-    and distance in the text, whatever stands between. Each leak gives the
-    item, the text's word where it starts (from 0), and the number of words
-    alike over the whole item. ``leaks`` is empty for clean texts and for null
-    ones. Items of under 7 words are too short to tell from chance and match
-    nothing; of items with equal words, the smallest stands for all.
+    and distance in the text, whatever stands between. ``start`` is the text's
+    word where it begins (from 0), ``n_alike`` the number of words alike over
+    the whole item. Case makes no difference. Null and empty texts hold
+    nothing. Items of under 7 words are too short to tell from chance and match
+    nothing; of items with equal words, the smallest stands for all. Rows
+    equal in ``keep`` and passage give one row.
+
+    Test items are broadcast in blocks of ``BLOCK`` words, with a pass over
+    the texts for each block.
     """
-    columns = [c for c in docs.columns if c != "leaks"]
-    items = (tests.select(F.col(f"`{item}`").alias("item"), words_of(F.col(f"`{item_text}`")).alias("words"))
-             .groupBy("words").agg(F.min("item").alias("item")).where(F.size("words") >= SHORTEST))
-    items = stored(items.withColumn("number", F.xxhash64("words")), "items")
-    seeds = stored(
-        _windows(items).select("number", "at", "words", F.posexplode(F.array(*_seeds("words", "at"))).alias("mask", "seed"))
-        .where(F.col("at") + F.get(F.array(*(F.lit(len(m)) for m in MASKS)), "mask") <= F.size("words"))
-        .select("seed", "number", "at").distinct(), "seeds")
-
-    key = lambda: {"__k1": F.xxhash64(F.col(f"`{text}`")), "__k2": F.xxhash64(F.lit(1), F.col(f"`{text}`"))}
-    spread = (_windows(docs.select(F.col(f"`{text}`"), words_of(F.col(f"`{text}`")).alias("words"))
-                       .withColumns(key()).select("__k1", "__k2", "words"))
-              .select("__k1", "__k2", F.col("at").alias("text_at"), F.explode(F.array(*_seeds("words", "at"))).alias("seed")))
-    hits = (spread.join(seeds, "seed").select("__k1", "__k2", "number", (F.col("text_at") - F.col("at")).alias("offset"))
-            .distinct())
-    listed = stored(hits.join(items.withColumnRenamed("words", "item_words"), "number").groupBy("__k1", "__k2").agg(
-        F.collect_list(F.struct("item", "offset", "item_words")).alias("__hits")), "hits")
-    found = F.filter(F.transform("__hits", lambda h: _overlap(h, least_words, share)), lambda x: x.leak)
-    found = F.transform(F.array_sort(found), lambda x: F.struct(x.item.alias("item"), x.start.alias("start"),
-                                                                x.n_alike.alias("n_alike")))
-    matched = docs.select(*(F.col(f"`{c}`") for c in columns)).withColumns(key()).join(listed, ["__k1", "__k2"], "left")
-    matched = matched.withColumn("__words", F.when(F.col("__hits").isNotNull(), words_of(F.col(f"`{text}`"))))
-    return matched.select(*(F.col(f"`{c}`") for c in columns), F.coalesce(found, F.array()).alias("leaks"))
+    items = stored(
+        tests.select(F.col(f"`{item}`").alias("item"), words_of(F.col(f"`{item_text}`")).alias("item_words"))
+        .groupBy("item_words").agg(F.min("item").alias("item")).where(F.size("item_words") >= SHORTEST)
+        .withColumn("number", F.xxhash64("item_words")), "items")
+    blocks = max(1, math.ceil((items.agg(F.sum(F.size("item_words"))).first()[0] or 0) / BLOCK))
+    texts = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), words_of(F.col(f"`{text}`")).alias("words"))
+    spread = _windows(texts).select("row", "words", F.col("at").alias("text_at"), F.explode(F.array(*_seeds("words", "at"))).alias("seed"))
+
+    def leaks_of(block: int) -> DataFrame:
+        part = items.where(F.pmod("number", F.lit(blocks)) == block)
+        seeds = (_windows(part.withColumnRenamed("item_words", "words"))
+                 .select("number", "at", F.size("words").alias("size"), F.posexplode(F.array(*_seeds("words", "at"))).alias("mask", "seed"))
+                 .where(F.col("at") + F.get(F.array(*(F.lit(len(m)) for m in MASKS)), "mask") <= F.col("size"))
+                 .select("seed", "number", "size", "at").distinct())
+        offset = F.col("text_at") - F.col("at")
+        skip = F.greatest(F.lit(0), -offset)
+        hits = (spread.join(F.broadcast(seeds), "seed")
+                .select("row", "number", offset.alias("offset"), skip.alias("skip"),
+                        F.slice("words", offset + skip + 1, F.col("size") - skip).alias("region")).distinct())
+        return (hits.join(F.broadcast(part), "number").withColumn("n_alike", _leak(least_words, share))
+                .where("n_alike is not null").select("row.*", "item", (F.col("offset") + F.col("skip")).alias("start"), "n_alike"))
+
+    return reduce(DataFrame.unionByName, map(leaks_of, range(blocks)))
+
+
+def without_leaks(docs: DataFrame, tests: DataFrame, text: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` whose text holds no passage of a test item; see ``find_leaks`` for what counts."""
+    keyed = docs.withColumns({"__k1": F.xxhash64(F.col(f"`{text}`")), "__k2": F.xxhash64(F.lit(1), F.col(f"`{text}`"))})
+    leaked = find_leaks(keyed, tests, ("__k1", "__k2"), text, **options).select("__k1", "__k2").distinct()
+    return keyed.join(leaked, ["__k1", "__k2"], "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

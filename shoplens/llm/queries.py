@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import byte_bpe
 from shoplens.llm.automaton import remove_repeated_passages
-from shoplens.llm.decontaminate import with_leaks
+from shoplens.llm.decontaminate import find_leaks
 from shoplens.llm.entropy_difference import fit_models, score_entropy_difference
 from shoplens.llm.line_quality import LineQuality, fit_line_quality
 from shoplens.llm.shingle_join import link_similar_texts
@@ -101,7 +101,6 @@ def repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def leaked_items(spark: SparkSession, table_dir: str) -> DataFrame:
     """A row for each benchmark item that a document holds a passage of."""
-    docs = table(spark, table_dir, "documents").select("doc_id", "text")
-    return (with_leaks(docs, table(spark, table_dir, "benchmark")).select("doc_id", F.explode("leaks").alias("leak"))
-            .select("doc_id", F.col("leak.item").alias("item_id"), F.col("leak.start").alias("start_word"),
-                    F.col("leak.n_alike").alias("n_words_alike")))
+    found = find_leaks(table(spark, table_dir, "documents"), table(spark, table_dir, "benchmark"))
+    return found.select("doc_id", F.col("item").alias("item_id"), F.col("start").alias("start_word"),
+                        F.col("n_alike").alias("n_words_alike"))
