@@ -1,7 +1,8 @@
 """Tell the licence of every file of a tree, from its own notice or from the nearest licence file above it.
 
 Lines of files (and whole licence files) are compared with template notices
-by the cosine of sparse TF-IDF vectors. A line can only reach the threshold
+by the cosine of sparse TF-IDF vectors; how rare a template's term is comes
+from all files, and other terms count as the rarest. A line can only reach the threshold
 if it holds one of a template's heaviest terms, so lines without any are
 passed over without loss. Files without a notice inherit the licence of the
 nearest ancestor folder that has a licence file; folders are matched by
@@ -28,8 +29,8 @@ def notices(spark: SparkSession) -> DataFrame:
 
 
 def _terms(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    """Lower-case runs of ASCII letters and digits and of all other characters beyond ASCII."""
+    return F.split(F.lower(text), "[\\x00-/:-`{-\\x7F]+")
 
 
 def _counts(rows: DataFrame, by: str, text: str) -> DataFrame:
@@ -52,10 +53,13 @@ def scan_licenses(files: DataFrame, templates: DataFrame, path: str = "path", te
     columns = [c for c in files.columns if c not in (text, "license", "score", "license_from")]
     sample = templates.where("text is not null").select("license", "text", F.xxhash64("license", "text").alias("id")).distinct()
     tf = _counts(sample, "id", "text")
-    every = sample.agg(F.count(F.lit(1)).alias("every"))
+    named = stored(tf.select("term").distinct(), "terms")
+    every = stored(files.agg(F.count(F.lit(1)).alias("every")), "every")
     rarity = lambda df: F.log((1 + F.col("every")) / (1 + df)) + 1
-    idf = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).join(F.broadcast(every)).select(
-        "term", rarity(F.col("df")).alias("idf"))
+    held = (files.select(F.explode(F.array_distinct(_terms(F.col(f"`{text}`")))).alias("term"))
+            .join(named, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+    idf = named.join(held, "term", "left").join(F.broadcast(every)).select(
+        "term", rarity(F.coalesce("df", F.lit(0))).alias("idf"))
     per = Window.partitionBy("id")
     vectors = (tf.join(idf, "term").withColumn("w", F.col("tf") * F.col("idf"))
                .withColumn("w", F.col("w") / F.sqrt(F.sum(F.col("w") * F.col("w")).over(per)))
