@@ -1,20 +1,18 @@
 """Exact ratios, means and decimal parsing.
 
-Shares and means are reported rounded half away from zero. Spark's ``round``
-on decimals already rounds that way; the care is in the division before it.
-Numerators are widened to ``decimal(38,18)`` so the quotient keeps 18
-fractional digits. For a denominator below 10**12 a quotient carried to 18
-digits can never land on a false tie at 6 or fewer places, so rounding the
-wide quotient equals rounding the exact rational number.
+Shares and means are reported rounded half away from zero. A quotient kept to
+a few digits and then rounded would be rounded twice, so ratios are computed
+as whole numbers: how many units of the last place fit, with half a unit added.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WIDE = "decimal(38,18)"
-_WHOLE = "decimal(20,0)"
+_WIDE = "decimal(32,6)"
 
 
 def _col(c: str | Column) -> Column:
@@ -25,12 +23,15 @@ def rounded_ratio(num: str | Column, den: str | Column, places: int = 2,
                   scale: int = 1, as_type: str = "double") -> Column:
     """``round(scale * num / den, places)``, exact, NULL when ``den`` is 0 or NULL.
 
-    ``num`` and ``den`` are counts or decimal amounts; ``scale`` is 100 for a
+    ``num`` and ``den`` are counts or decimal amounts of up to 6 places; ``scale`` is 100 for a
     percent and 1 for a fraction.
     """
-    n = (_col(num).cast(_WIDE) * F.lit(scale).cast(_WHOLE)).cast(_WIDE)
+    n = _col(num).cast(_WIDE)
     d = F.nullif(_col(den).cast(_WIDE), F.lit(0).cast(_WIDE))
-    return F.round(n / d, places).cast(as_type)
+    twice = F.abs(n) * F.lit(2 * scale * 10 ** places).cast("decimal(11,0)")
+    units = F.call_function("div", twice + F.abs(d), F.abs(d) * 2).cast("decimal(20,0)")
+    signed = F.when((n < 0) != (d < 0), -units).otherwise(units)
+    return (signed * F.lit(Decimal(1).scaleb(-places))).cast(as_type)
 
 
 def exact_mean(total: str | Column, count: str | Column, places: int,

@@ -1,5 +1,6 @@
 """Streaming jobs must end with the batch answer, and rerunning must change nothing."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans import funnels, journeys, quality
+from shoplens.sources.schemas import WEB_EVENTS
 from shoplens.sources.tables import ShopTables, table_path
 from shoplens.streaming import ingest, reports, stateful
 from shoplens.streaming.metrics import refresh_daily_metrics
+from shoplens.workspace import job_dir
 
 
 def rows(df):
@@ -53,12 +56,35 @@ def test_stateful_streams_equal_batch(spark, feed):
     assert rows(logins) == rows(funnels.session_login_times(events).select(logins.columns))
 
 
-def test_session_merge_when_late_event_bridges_gap():
-    gap = 30 * 60_000_000
-    merged = stateful.merge_sessions([0, 50 * 60_000_000], [0, 50 * 60_000_000], [1, 1], [25 * 60_000_000], gap)
-    assert merged == [[0, 50 * 60_000_000, 3]]
-    split = stateful.merge_sessions([0], [0], [1], [gap + 1], gap)
-    assert split == [[0, 0, 1], [gap + 1, gap + 1, 1]]
+def test_events_of_any_lateness_count_once(spark, tmp_path):
+    """Made-up events: a bridge between two sessions and a copy arrive weeks later, in other files."""
+    feed = str(tmp_path / "feed")
+
+    def deliver(*rows):
+        at = lambda text: dt.datetime.fromisoformat(text)
+        spark.createDataFrame([(i, 1, 5, "login_start", at(t), None, at(r)) for i, t, r in rows], WEB_EVENTS) \
+            .coalesce(1).write.mode("append").parquet(feed)
+
+    def answers():
+        clean = ingest.ingest_web_events(spark, feed, str(tmp_path / "ingest"))
+        sessions = stateful.stream_user_sessions(spark, feed, str(tmp_path / "sessions"))
+        return sorted(r.id for r in clean.collect()), [r.events for r in sessions.collect()]
+
+    deliver((1, "2024-03-01 10:00:00", "2024-03-01 10:00:01"), (2, "2024-03-01 10:50:00", "2024-03-01 10:50:01"))
+    assert answers() == ([1, 2], [1, 1])
+    deliver((3, "2024-03-01 10:25:00", "2024-03-21 09:00:00"))
+    assert answers() == ([1, 2, 3], [3])
+    deliver((1, "2024-03-01 10:00:00", "2024-02-28 10:00:01"), (4, "2024-02-01 10:00:00", "2024-02-01 10:00:01"))
+    ids, events = answers()
+    assert ids == [1, 2, 3, 4] and sorted(events) == [1, 3]
+
+
+def test_work_folder_is_the_same_in_every_session(spark):
+    folder = job_dir(spark, "job", "s3a://shop/tables")
+    current = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(current.rsplit("/", 1)[0])  # as a new session does
+    assert spark.sparkContext.getCheckpointDir() != current
+    assert job_dir(spark, "job", "s3a://shop/tables/") == folder
 
 
 def test_daily_metrics_rerun_is_stable(spark, feed):
