@@ -37,7 +37,7 @@ def band_plan(threshold: float, recall: float = 0.9999, bands: int = 24) -> tupl
     best = None
     for rows in range(1, 33):
         chance = threshold ** rows
-        need = 1 if chance >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - chance))
+        need = 1 if chance >= 1 else math.ceil(math.log(1 - recall) / math.log1p(-chance))
         if best is None or need <= bands:
             best = (need, rows)
     return best
