@@ -91,17 +91,21 @@ class BigramModels:
         return total[per_text[1:]] - total[per_text[:-1]], np.diff(per_text)
 
 
-def fit_models(texts: DataFrame, words: int = 8192) -> BigramModels:
+def frequent_words(docs: DataFrame, text: str = "text", words: int = 8192) -> np.ndarray:
+    """Hashes of the ``words`` most frequent words of all texts (ties: by hash), ascending."""
+    texts = docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary").alias("text"))
+    top = (texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+           .orderBy(F.desc("n"), "word").limit(words).select("word").toArrow())
+    return np.sort(top.column("word").to_numpy().view(np.uint64))
+
+
+def fit_models(texts: DataFrame, vocabulary: np.ndarray) -> BigramModels:
     """Count both models over all ``texts`` (text, target: true for the target's; null is false).
 
-    The shared vocabulary has the ``words`` most frequent words (ties: by
-    hash); all others count as one word. Only the vocabulary and the fixed
-    number of counters reach the driver.
+    They share ``vocabulary``, from ``frequent_words``; all other words count
+    as one. Only the fixed number of counters reaches the driver.
     """
     texts = texts.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.coalesce("target", F.lit(False)).alias("target"))
-    top = (texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(words).select("word").toArrow())
-    vocabulary = np.sort(top.column("word").to_numpy().view(np.uint64))
     summed = texts.mapInArrow(_count_pairs(vocabulary), "slot int, target long, rest long").groupBy("slot").agg(
         F.sum("target").alias("target"), F.sum("rest").alias("rest"))
     table = summed.toArrow()

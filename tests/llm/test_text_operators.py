@@ -11,7 +11,7 @@ import tiktoken
 
 from shoplens.llm import byte_bpe, warc
 from shoplens.llm.decontaminate import find_leaks, without_leaks
-from shoplens.llm.entropy_difference import fit_models, score_entropy_difference
+from shoplens.llm.entropy_difference import fit_models, frequent_words, score_entropy_difference
 from shoplens.llm.license_scan import notices, scan_licenses
 from shoplens.llm.line_quality import fit_line_quality
 from shoplens.llm.shingle_join import band_plan, link_similar_texts
@@ -158,7 +158,8 @@ def test_target_texts_have_lower_scores(spark):
     rnd = random.Random(7)
     text = lambda low: " ".join(f"w{low + rnd.randrange(60)}" for _ in range(80))
     rows = [(text(0), True) for _ in range(40)] + [(text(40), False) for _ in range(80)]
-    models = fit_models(spark.createDataFrame(rows, "text string, target boolean"))
+    table = spark.createDataFrame(rows, "text string, target boolean")
+    models = fit_models(table, frequent_words(table))
     held_out = spark.createDataFrame([(text(0), 1) for _ in range(20)] + [(text(40), 0) for _ in range(20)] + [(t, None) for t in ODD],
                                      "text string, near int")
     out = score_entropy_difference(held_out, models).collect()
