@@ -1,11 +1,16 @@
 """Score texts by cross-entropy difference: how much more a target domain's model expects them than a general one.
 
 Two bigram models are counted over the whole corpus, one from the texts of
-the target and one from all others. They are matched: one vocabulary, one set
-of counters, one way of smoothing. A text's score is the mean, over its
-words, of target loss minus background loss; lower means closer to the
-target. Pairs of words are counted by hash in a fixed number of counters, so
-the model that every task needs has a known size whatever the corpus.
+the target and one from all others. They are matched: one vocabulary, every
+word of the corpus, and one way of smoothing. A text's score is the mean, over
+its words, of target loss minus background loss; lower means closer to the
+target.
+
+Words with at least a millionth of the corpus are frequent, and there can be
+no more than a million of them. What is counted of these and of their pairs
+has a known size, and every task gets it. The counts of all other words grow
+with the corpus; they stay in a table that texts are joined with, and as none
+of these words is frequent, no key of that join is hot.
 """
 
 from __future__ import annotations
@@ -18,14 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.scratch import stored
 from shoplens.llm.windows import mix, run_hashes, text_chunks, utf8, word_bounds
 
-PAIRS = 1 << 20  # counters for pairs of words
+PAIRS = 1 << 20  # counters for pairs of frequent words
 SMOOTH = 100.0  # words' worth of trust in single-word counts against pair counts
+UNSEEN = 0.5  # added to the count of every word
 
 
-def word_ids(vocabulary: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids of all words (the last id stands for words outside ``vocabulary``) and of those before them, and words per text."""
+def word_ids(vocabulary: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hashes and ids of all words (the last id stands for words outside ``vocabulary``), ids before them, words per text."""
     starts, ends, per_text = word_bounds(data, offsets)
     words = run_hashes(data, starts, ends)
     at = np.searchsorted(vocabulary, words)
@@ -33,7 +40,7 @@ def word_ids(vocabulary: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> t
     ids = np.where(np.append(vocabulary, 0)[at] == words, at, size)
     before = np.append(size + 1, ids[:-1])[:len(ids)]  # the start of a text has an id of its own
     before[per_text[:-1][per_text[:-1] < len(ids)]] = size + 1
-    return ids, before, per_text
+    return words, ids, before, per_text
 
 
 def pair_slots(before: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -51,8 +58,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def _count_pairs(vocabulary: np.ndarray):
-    """Per task, the counts of single words (from slot PAIRS on), of words as contexts, and of pairs."""
+def _count_both(vocabulary: np.ndarray):
+    """Counts by target and rest: of rare words by hash; per task, of pairs, frequent words and contexts by slot."""
+    def counted(rare: bool, at: np.ndarray, target: np.ndarray, rest: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(at), rare)), pa.array(at.astype(np.int64)), pa.array(target),
+                                           pa.array(rest)], ["rare", "at", "target", "rest"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = len(vocabulary) + 2
         counts = np.zeros((2, PAIRS + 2 * size), np.int64)
@@ -60,80 +71,121 @@ def _count_pairs(vocabulary: np.ndarray):
             data, offsets = utf8(batch.column("text"))
             target = batch.column("target").to_numpy(zero_copy_only=False).astype(np.int64)
             for a, b in text_chunks(offsets):
-                ids, before, per_text = word_ids(vocabulary, data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                words, ids, before, per_text = word_ids(vocabulary, data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 of = np.repeat(target[a:b], np.diff(per_text))
                 for k in (0, 1):
                     i, p = ids[of == k], before[of == k]
-                    counts[k] += np.bincount(np.concatenate([pair_slots(p, i), PAIRS + i, PAIRS + size + p]),
-                                             minlength=counts.shape[1])
+                    paired = (i < size - 2) & (p != size - 2)
+                    for slots in (pair_slots(p[paired], i[paired]), PAIRS + i, PAIRS + size + p):
+                        np.add.at(counts[k], slots, 1)
+                rare = ids == size - 2
+                at, where = np.unique(words[rare].view(np.int64), return_inverse=True)
+                hits = np.bincount(where, of[rare], len(at)).astype(np.int64)
+                yield counted(True, at, hits, np.bincount(where, minlength=len(at)) - hits)
         slot = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(counts[1, slot]),
-                                          pa.array(counts[0, slot])], ["slot", "target", "rest"])
+        yield counted(False, slot, counts[1, slot], counts[0, slot])
     return run
 
 
 @dataclass(frozen=True)
-class BigramModels:
-    """Counts of both models by slot (rest, target) over one vocabulary of word hashes."""
+class Frequent:
+    """Counts of both models (rest, target) by slot: pairs, frequent words, contexts. ``n_words``: different words in the corpus."""
 
     vocabulary: np.ndarray
     counts: np.ndarray
+    n_words: int
+
+    def floors(self) -> np.ndarray:
+        """What each model divides word counts by."""
+        return self.counts[:, PAIRS:PAIRS + len(self.vocabulary) + 2].sum(axis=1) + UNSEEN * self.n_words
 
-    def losses(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Summed difference of losses per text, and its number of words."""
-        ids, before, per_text = word_ids(self.vocabulary, data, offsets)
+    def losses(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per text, the summed difference of losses, without single-word counts of rare words, and the number of words; the rare words, and of which text."""
+        words, ids, before, per_text = word_ids(self.vocabulary, data, offsets)
         size, slots, loss = len(self.vocabulary) + 2, pair_slots(before, ids), np.zeros(len(ids))
-        for count, sign in zip(self.counts, (1, -1)):
-            single = (count[PAIRS + ids] + 0.5) / (count[PAIRS:PAIRS + size].sum() + 0.5 * size)
-            context = count[PAIRS + size + before]
-            loss += sign * np.log((np.minimum(count[slots], context) + SMOOTH * single) / (context + SMOOTH))
+        rare = ids == size - 2
+        for count, total, sign in zip(self.counts, self.floors(), (1, -1)):
+            single = (count[PAIRS + ids] + UNSEEN) / total
+            context = np.where(before == size - 2, 0, count[PAIRS + size + before])
+            pair = np.minimum(count[slots], context)
+            loss += sign * np.where(rare, -np.log(context + SMOOTH), np.log((pair + SMOOTH * single) / (context + SMOOTH)))
         total = np.append(0, np.cumsum(loss))
-        return total[per_text[1:]] - total[per_text[:-1]], np.diff(per_text)
+        return (total[per_text[1:]] - total[per_text[:-1]], np.diff(per_text), words[rare].view(np.int64),
+                np.repeat(np.arange(len(offsets) - 1), np.diff(per_text))[rare])
 
 
-def frequent_words(docs: DataFrame, text: str = "text", words: int = 8192) -> np.ndarray:
-    """Hashes of the ``words`` most frequent words of all texts (ties: by hash), ascending."""
+@dataclass(frozen=True)
+class BigramModels:
+    """Both models: what every task gets, and the table of rare words (word, loss: target minus rest)."""
+
+    frequent: Frequent
+    rare: DataFrame
+
+
+def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(word, n) for every word of all texts, words by their hashes."""
     texts = docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary").alias("text"))
-    top = (texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(words).select("word").toArrow())
-    return np.sort(top.column("word").to_numpy().view(np.uint64))
+    return stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
 
 
-def fit_models(texts: DataFrame, vocabulary: np.ndarray) -> BigramModels:
+def fit_models(texts: DataFrame, words: DataFrame, share: float = 1e-6) -> BigramModels:
     """Count both models over all ``texts`` (text, target: true for the target's; null is false).
 
-    They share ``vocabulary``, from ``frequent_words``; all other words count
-    as one. Only the fixed number of counters reaches the driver.
+    They share the vocabulary ``words``, from ``count_words``. Words that make
+    up at least ``share`` of the corpus are frequent; at most 1 / share words
+    are, and only their counts reach the driver.
     """
+    total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    top = words.where(F.col("n") >= share * total).select("word").toArrow()
+    vocabulary = np.sort(top.column("word").to_numpy().view(np.uint64))
     texts = texts.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.coalesce("target", F.lit(False)).alias("target"))
-    summed = texts.mapInArrow(_count_pairs(vocabulary), "slot int, target long, rest long").groupBy("slot").agg(
-        F.sum("target").alias("target"), F.sum("rest").alias("rest"))
-    table = summed.toArrow()
+    counted = stored(texts.mapInArrow(_count_both(vocabulary), "rare boolean, at long, target long, rest long")
+                     .groupBy("rare", "at").agg(F.sum("target").alias("target"), F.sum("rest").alias("rest")), "counts")
+    table = counted.where("not rare").toArrow()
     counts = np.zeros((2, PAIRS + 2 * (len(vocabulary) + 2)))
-    counts[1, table.column("slot").to_numpy()] = table.column("target").to_numpy()
-    counts[0, table.column("slot").to_numpy()] = table.column("rest").to_numpy()
-    return BigramModels(vocabulary, counts)
+    for k, name in enumerate(("rest", "target")):
+        counts[k, table.column("at").to_numpy()] = table.column(name).to_numpy()
+    frequent = Frequent(vocabulary, counts, max(different, 1))
+    rest, target = frequent.floors().tolist()
+    return BigramModels(frequent, counted.where("rare").select(F.col("at").alias("word"), (
+        F.log((F.col("rest") + UNSEEN) / rest) - F.log((F.col("target") + UNSEEN) / target)).alias("loss")))
+
+
+def _score(shared):
+    """A row for each text, and one for each rare word in it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column("text"))
+            of, size = batch.column("of").to_numpy(), batch.column("size").to_numpy()
+            for a, b in text_chunks(offsets):
+                loss, n, rare, text = shared.value.losses(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                spread = mix(of[a:b].view(np.uint64) + np.arange(a, b, dtype=np.uint64)).view(np.int64)  # texts have no word to meet
+                at, none = np.append(np.arange(a, b), a + text), np.zeros(len(rare), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (of[at], size[at], np.append(spread, rare), np.append(loss, none),
+                                           np.append(n, none), np.append(np.ones(b - a, np.int64), none))],
+                    ["of", "size", "word", "base", "n", "copies"])
+    return run
 
 
 def score_entropy_difference(docs: DataFrame, models: BigramModels, text: str = "text") -> DataFrame:
     """``docs`` with ``n_words`` and ``score``, which replace columns of these names.
 
     A text without words (or a null) has score 0, as if both models expected
-    it alike.
+    it alike. Equal texts are summed up together, which leaves their means as
+    they are.
     """
     docs = docs.drop("n_words", "score")
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = utf8(batch.column("__body"))
-            parts = [shared.value.losses(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                     for a, b in text_chunks(offsets)]
-            loss, words = (np.concatenate([p[k] for p in parts] or [np.zeros(0)]) for k in (0, 1))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(words.astype(np.int64)), pa.array(loss / np.maximum(words, 1))],
-                [*batch.schema.names[:-1], "n_words", "score"])
-
-    fields = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes)
-    body = F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary")
-    return docs.withColumn("__body", body).mapInArrow(run, f"{fields}, n_words long, score double")
+    body = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
+    own = [F.xxhash64(body).alias("__of"), F.octet_length(body).alias("__size")]
+    rest, target = models.frequent.floors().tolist()
+    unseen = float(np.log(target / rest))
+    parts = (docs.select(body.cast("binary").alias("text"), own[0].alias("of"), own[1].alias("size"))
+             .mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(models.frequent)),
+                         "of long, size int, word long, base double, n long, copies long"))
+    loss = F.when(F.col("copies") > 0, F.col("base")).otherwise(F.coalesce("loss", F.lit(unseen)))
+    scores = parts.join(models.rare, "word", "left").groupBy(F.col("of").alias("__of"), F.col("size").alias("__size")).agg(
+        (F.sum("n") / F.sum("copies")).cast("long").alias("n_words"),
+        (F.sum(loss) / F.greatest(F.sum("n"), F.lit(1))).alias("score"))
+    return docs.select("*", *own).join(scores, ["__of", "__size"]).select(
+        *(F.col(f"`{c}`") for c in docs.columns), "n_words", "score")

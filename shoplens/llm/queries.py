@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.llm import byte_bpe
 from shoplens.llm.automaton import remove_repeated_passages
 from shoplens.llm.decontaminate import find_leaks
-from shoplens.llm.entropy_difference import fit_models, frequent_words, score_entropy_difference
+from shoplens.llm.entropy_difference import count_words, fit_models, score_entropy_difference
 from shoplens.llm.line_quality import LineQuality, fit_line_quality
 from shoplens.llm.shingle_join import link_similar_texts
 from shoplens.llm.suffix_order import remove_repeated_bytes
@@ -82,7 +82,7 @@ def domain_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """How close each document is to those labelled good, by cross-entropy difference."""
     docs = table(spark, table_dir, "documents").select("doc_id", "text")
     good = table(spark, table_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("target"))
-    models = fit_models(docs.join(good, "doc_id", "left").select("text", "target"), frequent_words(docs))
+    models = fit_models(docs.join(good, "doc_id", "left").select("text", "target"), count_words(docs))
     return score_entropy_difference(docs, models).drop("text")
 
 
