@@ -28,6 +28,11 @@ REPORTS = (
     "current_item_state", "staff_edit_activity", "editor_attributed_item_views",
     "editor_attributed_item_conversion", "item_conversion", "item_performance_summary",
     "user_activity_summary", "user_sessions_by_gap", "top_viewed_items_daily",
+    "session_timeline", "session_user_backfill", "shared_session_account_groups", "sample_sessions",
+    "approx_daily_distinct_viewers", "approx_rolling_distinct_viewers", "approx_session_length_quantiles",
+    "approx_top_viewed_items", "session_funnel_by_locale", "item_price_elasticity", "abandoned_cart_items",
+    "category_funnel_daily", "session_exit_items", "hourly_traffic_profile", "price_band_conversion",
+    "first_view_to_order_days", "order_volume_forecast", "return_propensity_model", "purchase_propensity_model",
 )
 
 
@@ -43,5 +48,5 @@ def write_shop_reports(spark: SparkSession, table_dir: str, target_dir: str, sta
     for name in reports:
         out = os.path.join(target_dir, name)
         getattr(jobs, name)(spark, tables).write.mode("overwrite").parquet(out)
-        rows.append((name, out, spark.read.parquet(out).count()))
+        rows.append((name, out, spark.read.parquet(out).count()))  # from file footers
     return spark.createDataFrame(rows, "report string, path string, rows long")

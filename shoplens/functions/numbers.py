@@ -55,5 +55,5 @@ def parse_decimal(col: str | Column, precision: int = 12, scale: int = 2) -> Col
 
 
 def parses_as_decimal(col: str | Column) -> Column:
-    """True when the trimmed text is a plain decimal number (NULL for NULL input)."""
-    return F.trim(_col(col)).rlike(_DECIMAL_TEXT)
+    """True when ``parse_decimal`` gives a number; text with too many digits does not parse (NULL for NULL input)."""
+    return F.when(_col(col).isNotNull(), parse_decimal(col).isNotNull())

@@ -22,13 +22,13 @@ STAFF_DOMAIN = "shopstaff.example"
 def clean_name(col: str | Column = "event_name") -> Column:
     """Event name trimmed of surrounding spaces and lower-cased."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(F.btrim(c, F.lit(" \t\n\r\f\v")))
 
 
 def normalized_email(col: str | Column = "email_address") -> Column:
     """Address trimmed and lower-cased, so case and padding never split an account."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(F.btrim(c, F.lit(" \t\n\r\f\v")))
 
 
 def email_domain(col: str | Column = "email_address") -> Column:

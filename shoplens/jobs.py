@@ -376,11 +376,13 @@ def line_price_audit(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def field_change_audit(spark: SparkSession, table_dir: str) -> DataFrame:
-    return history.field_change_audit(_t(spark, table_dir).history)
+    t = _t(spark, table_dir)
+    return t.in_range(history.field_change_audit(t.history), "changed_timestamp")
 
 
 def list_price_changes(spark: SparkSession, table_dir: str) -> DataFrame:
-    return history.list_price_changes(_t(spark, table_dir).history)
+    t = _t(spark, table_dir)
+    return t.in_range(history.list_price_changes(t.history), "changed_timestamp")
 
 
 def item_price_elasticity(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -394,7 +396,8 @@ def current_item_state(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def staff_edit_activity(spark: SparkSession, table_dir: str) -> DataFrame:
-    return history.staff_edit_activity(_t(spark, table_dir).history)
+    t = _t(spark, table_dir)
+    return history.staff_edit_activity(t.in_range(t.history, "changed_timestamp"))
 
 
 # Conversion and profiles ---------------------------------------------------
@@ -473,9 +476,10 @@ def daily_metrics_refresh(spark: SparkSession, table_dir: str) -> DataFrame:
                                  job_dir(spark, "daily_metrics", table_dir))
 
 
-def shop_report_bundle(spark: SparkSession, table_dir: str) -> DataFrame:
+def shop_report_bundle(spark: SparkSession, table_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     from shoplens.bundle import write_shop_reports
-    return write_shop_reports(spark, table_dir, job_dir(spark, "shop_reports", table_dir))
+    job = f"shop_reports/{start or 'first'}_{end or 'last'}"
+    return write_shop_reports(spark, table_dir, job_dir(spark, job, table_dir), start, end)
 
 
 # Models --------------------------------------------------------------------

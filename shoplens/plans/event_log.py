@@ -42,7 +42,7 @@ def session_timeline(events: DataFrame) -> DataFrame:
     e = distinct_events(events, ["user_id", "session_id", "event_name", "event_time", "item_id"]) \
         .where(F.col("session_id").isNotNull())
     s = ordered_scan(e, keys=["session_id"], order=["event_time", "id"],
-                     bucket=F.to_date("event_time"), seq="seq")
+                     bucket=F.date_trunc("hour", "event_time"), seq="seq")
     return s.select("session_id", "seq", "id", "user_id", "event_name", "event_time", "item_id")
 
 
@@ -142,7 +142,7 @@ def event_transition_counts(events: DataFrame) -> DataFrame:
          .where(F.col("session_id").isNotNull() & F.col("event_name").isNotNull())
          .withColumn("n", clean_name("event_name")))
     s = ordered_scan(e, keys=["session_id"], order=["event_time", "id"],
-                     bucket=F.to_date("event_time"), prev={"from_event": "n"})
+                     bucket=F.date_trunc("hour", "event_time"), prev={"from_event": "n"})
     steps = s.where(F.col("from_event").isNotNull()).select("session_id", "from_event", F.col("n").alias("to_event"))
     per_session = steps.groupBy("from_event", "to_event", "session_id").agg(F.count(F.lit(1)).alias("t"))
     return per_session.groupBy("from_event", "to_event").agg(

@@ -25,9 +25,11 @@ class ShopTables:
 
     With ``start`` and/or ``end`` (ISO dates, both included) the activity
     tables are limited to that date range: clickstream events by event
-    date, orders by order date, order lines to those orders, and change-log
-    rows by change date. Accounts and the catalogue are reference data and
-    stay whole.
+    date, orders by order date and order lines to those orders. The change
+    log keeps everything up to ``end``, because the value in force on an
+    order may have been set long before ``start``; reports on the changes
+    themselves apply ``in_range`` to their result. Accounts and the
+    catalogue are reference data and stay whole.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str, start: str | None = None,
@@ -37,9 +39,10 @@ class ShopTables:
         self.start = start
         self.end = end
 
-    def _in_range(self, df: DataFrame, ts: str) -> DataFrame:
+    def in_range(self, df: DataFrame, ts: str, since_start: bool = True) -> DataFrame:
+        """Rows of ``df`` whose time ``ts`` is in the date range; also earlier ones without ``since_start``."""
         d = F.to_date(F.col(ts))
-        if self.start:
+        if self.start and since_start:
             df = df.where(d >= F.lit(self.start).cast("date"))
         if self.end:
             df = df.where(d <= F.lit(self.end).cast("date"))
@@ -50,13 +53,13 @@ class ShopTables:
         if not (self.start or self.end):
             return df
         if name == "web_events":
-            return self._in_range(df, "event_time")
+            return self.in_range(df, "event_time")
         if name == "purchases":
-            return self._in_range(df, "created_timestamp")
+            return self.in_range(df, "created_timestamp")
         if name == "item_field_history":
-            return self._in_range(df, "changed_timestamp")
+            return self.in_range(df, "changed_timestamp", since_start=False)
         if name == "line_items":
-            orders = self._in_range(read_table(self.spark, self.table_dir, "purchases"), "created_timestamp")
+            orders = self.in_range(read_table(self.spark, self.table_dir, "purchases"), "created_timestamp")
             return df.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
         return df
 
