@@ -33,6 +33,8 @@ REPORTS = (
     "approx_top_viewed_items", "session_funnel_by_locale", "item_price_elasticity", "abandoned_cart_items",
     "category_funnel_daily", "session_exit_items", "hourly_traffic_profile", "price_band_conversion",
     "first_view_to_order_days", "order_volume_forecast", "return_propensity_model", "purchase_propensity_model",
+    "arrival_lateness_profile", "attribute_orders_to_sessions", "bought_together_items", "out_of_stock_demand",
+    "segmented_viewer_report", "view_to_cart_by_user",
 )
 
 

@@ -15,6 +15,8 @@ from shoplens.plans import (
     catalog,
     conversion,
     customers,
+    demand,
+    dimensions,
     engagement,
     event_log,
     funnels,
@@ -155,6 +157,39 @@ def load_shop_tables(spark: SparkSession, table_dir: str) -> DataFrame:
     return reporting.load_shop_tables(spark, table_dir, target)
 
 
+def attribute_orders_to_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir)
+    return demand.attribute_orders_to_sessions(t.purchases, t.lines, t.events)
+
+
+def bought_together_items(spark: SparkSession, table_dir: str) -> DataFrame:
+    return demand.bought_together_items(_t(spark, table_dir).lines)
+
+
+def out_of_stock_demand(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir)
+    return demand.out_of_stock_demand(t.history, t.events)
+
+
+# Stored dimensions ---------------------------------------------------------
+
+def item_versions(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir)
+    return reporting.stored_table(dimensions.item_versions(t.items, t.history), job_dir(spark, "item_versions", table_dir))
+
+
+def merge_duplicate_accounts(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir)
+    accounts = reporting.stored_table(dimensions.account_customers(t.users), job_dir(spark, "account_customers", table_dir))
+    return dimensions.merge_duplicate_accounts(accounts, t.users, t.purchases, t.lines)
+
+
+def customer_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir)
+    return reporting.stored_table(dimensions.customer_events(t.events, t.users),
+                                  job_dir(spark, "customer_events", table_dir), partition="event_date")
+
+
 # Event log -----------------------------------------------------------------
 
 def event_names(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -201,6 +236,10 @@ def hourly_traffic_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     return event_log.hourly_traffic_profile(_t(spark, table_dir).events)
 
 
+def arrival_lateness_profile(spark: SparkSession, table_dir: str) -> DataFrame:
+    return event_log.arrival_lateness_profile(_t(spark, table_dir).events)
+
+
 def event_transition_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return event_log.event_transition_counts(_t(spark, table_dir).events)
 
@@ -254,6 +293,11 @@ def viewers_by_locale(spark: SparkSession, table_dir: str) -> DataFrame:
     return engagement.viewers_by_locale(t.events, t.users)
 
 
+def segmented_viewer_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir)
+    return engagement.segmented_viewer_report(t.events, t.users)
+
+
 def weekly_active_users(spark: SparkSession, table_dir: str) -> DataFrame:
     return engagement.weekly_active_users(_t(spark, table_dir).events)
 
@@ -312,6 +356,10 @@ def view_to_cart_daily(spark: SparkSession, table_dir: str) -> DataFrame:
     return funnels.view_to_cart_daily(_t(spark, table_dir).events)
 
 
+def view_to_cart_by_user(spark: SparkSession, table_dir: str) -> DataFrame:
+    return funnels.view_to_cart_by_user(_t(spark, table_dir).events)
+
+
 def view_to_cart_average(spark: SparkSession, table_dir: str) -> DataFrame:
     return funnels.view_to_cart_average(_t(spark, table_dir).events)
 
@@ -498,3 +546,16 @@ def purchase_propensity_model(spark: SparkSession, table_dir: str) -> DataFrame:
     from shoplens.models.propensity import purchase_propensity
     t = _t(spark, table_dir)
     return purchase_propensity(t.events, t.items)
+
+
+def recommend_items(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Ten new items per buyer; how many were bought in the held-out orders is stored beside them, in ``hits``."""
+    from shoplens.models import recommend
+    t = _t(spark, table_dir)
+    folder = job_dir(spark, "recommended_items", table_dir)
+    earlier, held_out = recommend.split_orders(t.purchases, t.lines)
+    listed = reporting.stored_table(recommend.recommend_items(earlier, t.items), f"{folder}/items")
+    popular = recommend.popular_items(earlier, t.items)
+    reporting.stored_table(recommend.count_hits(listed, held_out).withColumn("by", F.lit("score")).unionByName(
+        recommend.count_hits(popular, held_out).withColumn("by", F.lit("popularity"))), f"{folder}/hits")
+    return listed

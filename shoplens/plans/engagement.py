@@ -114,3 +114,26 @@ def approx_rolling_distinct_viewers(events: DataFrame, days: int = 7, lg_k: int
     report = covered_days(vd, "d", days).join(cal, "ds", "left_semi")
     return (report.join(est, "ds", "left")
             .select("ds", F.coalesce("est", F.lit(0)).cast("long").alias("approx_total_user_view_item")))
+
+
+def month_ends(events: DataFrame) -> DataFrame:
+    """A report calendar (ds, day_before) of the last day of each month of the log and that of the month before."""
+    months = event_calendar(events, "event_time").select(F.last_day("ds").alias("ds")).distinct()
+    return months.select("ds", F.date_sub(F.trunc("ds", "month"), 1).alias("day_before"))
+
+
+def segmented_viewer_report(events: DataFrame, users: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """Distinct viewing accounts per report day, split by language and by month of sign-up.
+
+    ``calendar`` lists report days ``ds``, each with a ``day_before``: views
+    dated after that and up to ``ds`` count, so windows may overlap or leave
+    gaps. By default there is one for each month.
+    """
+    calendar = month_ends(events) if calendar is None else calendar.select("ds", "day_before").distinct()
+    days = calendar.where("day_before < ds").select("ds", "day_before", F.explode(
+        F.sequence(F.date_add("day_before", 1), "ds")).alias("d"))
+    seen = view_days(events).where("user_id is not null").join(days, "d").select("ds", "day_before", "user_id").distinct()
+    segments = users.select(F.col("id").alias("user_id"), F.explode(F.create_map(
+        F.lit("language"), F.substring_index("locale", "_", 1),
+        F.lit("signup_month"), F.date_format("created_timestamp", "yyyy-MM"))).alias("segment_by", "segment"))
+    return seen.join(segments, "user_id").groupBy("ds", "segment_by", "segment").agg(F.count_distinct("user_id").alias("viewers"))

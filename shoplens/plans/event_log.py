@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import EVENT_NAMES, clean_name
@@ -122,20 +122,46 @@ def bot_session_detection(events: DataFrame, max_events: int = 500,
     return flagged.withColumn("reason", F.when(F.col("events") > max_events, "volume").otherwise("pace"))
 
 
+def session_hours(events: DataFrame) -> DataFrame:
+    """(session_id, hour, session_account): the only account signed in during a session, for each hour that it has events.
+
+    Joining events on session and hour spreads a session that holds a large
+    share of the log over many keys.
+    """
+    per_hour = (events.where(F.col("session_id").isNotNull())
+                .groupBy("session_id", F.date_trunc("hour", "event_time").alias("hour"))
+                .agg(F.min("user_id").alias("lo"), F.max("user_id").alias("hi")))
+    w = Window.partitionBy("session_id")
+    lo, hi = F.min("lo").over(w), F.max("hi").over(w)
+    return per_hour.select("session_id", "hour", F.when(lo == hi, lo).alias("session_account"))
+
+
 def session_user_backfill(events: DataFrame) -> DataFrame:
     """Every event with its user, or the session's only signed-in account when anonymous."""
-    e = distinct_events(events, ["session_id", "user_id"])
-    accounts = (e.where(F.col("session_id").isNotNull() & F.col("user_id").isNotNull())
-                .groupBy("session_id")
-                .agg(F.min("user_id").alias("lo"), F.max("user_id").alias("hi"))
-                .where(F.col("lo") == F.col("hi"))
-                .select("session_id", F.col("lo").alias("session_account")))
-    out = e.join(accounts, "session_id", "left")
+    e = distinct_events(events, ["session_id", "user_id", "event_time"]).withColumn("hour", F.date_trunc("hour", "event_time"))
+    out = e.join(session_hours(events), ["session_id", "hour"], "left")
     resolved = F.coalesce("user_id", "session_account")
     return out.select("id", "session_id", "user_id", resolved.alias("resolved_user_id"),
                       (F.col("user_id").isNull() & resolved.isNotNull()).alias("backfilled"))
 
 
+def arrival_lateness_profile(events: DataFrame) -> DataFrame:
+    """Per day of arrival, quantiles and maximum of the seconds from an event to its arrival; negative if it came early.
+
+    A quantile is a lateness that occurs; its rank is off by at most 0.01 % of
+    the day's events, so days of a few thousand events are exact.
+    """
+    e = distinct_events(events, ["event_time", "received_time"]).select(
+        F.to_date("received_time").alias("received_date"),
+        F.expr("cast(cast(received_time - event_time as interval second) as decimal(18, 6))").cast("double").alias("late"))
+    # A hair below each share, so that floating-point noise never lifts a whole rank to the next.
+    shares = [q - 1e-12 for q in (0.5, 0.9, 0.99, 0.999)]
+    q = e.groupBy("received_date").agg(F.count(F.lit(1)).alias("events"), F.percentile_approx("late", shares, 50_000).alias("q"),
+                                       F.max("late").alias("max_lateness"))
+    return q.select("received_date", "events", *(F.col("q")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99", "p999"))),
+                    "max_lateness")
+
+
 def event_transition_counts(events: DataFrame) -> DataFrame:
     """How often one cleaned event name directly follows another within a session."""
     e = (distinct_events(events, ["session_id", "event_name", "event_time"])
@@ -158,9 +184,8 @@ def sample_sessions(events: DataFrame, fraction: float = 0.01, seed: int = 42) -
     """
     h = F.xxhash64(F.col("session_id"), F.lit(seed))
     u = (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53))
-    e = distinct_events(events, ["user_id", "session_id", "event_name", "event_time", "item_id"])
-    return (e.where(F.col("session_id").isNotNull() & (u < F.lit(fraction)))
-            .select("id", "user_id", "session_id", "event_name", "event_time", "item_id"))
+    e = distinct_events(events, ["user_id", "session_id", "event_name", "event_time", "item_id", "received_time"])
+    return e.where(F.col("session_id").isNotNull() & (u < F.lit(fraction)))
 
 
 def hourly_traffic_profile(events: DataFrame) -> DataFrame:
