@@ -60,10 +60,15 @@ def held_out(key: str = "doc_id"):
     return F.crc32(F.col(key).cast("string")) % 3 == 1
 
 
-def quality_model(spark: SparkSession, table_dir: str) -> LineQuality:
-    """The line model, learnt from labelled documents that are not held out."""
-    labels = table(spark, table_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("good"))
-    return fit_line_quality(table(spark, table_dir, "documents").join(labels, "doc_id").select("text", "good"))
+def quality_model(spark: SparkSession, table_dir: str, most: int = 4000) -> LineQuality:
+    """The line model, learnt from at most ``most`` labelled documents that are not held out.
+
+    They are chosen by a hash of their ids, before any text is read; so few
+    ids can be sent to every task, and no other text moves.
+    """
+    labels = (table(spark, table_dir, "labels").where(~held_out() & F.col("quality").isNotNull())
+              .select("doc_id", F.col("quality").alias("good")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return fit_line_quality(table(spark, table_dir, "documents").join(F.broadcast(labels), "doc_id").select("text", "good"), most)
 
 
 def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
