@@ -13,7 +13,7 @@ from shoplens.operators.components import connected_components
 from shoplens.operators.dedup import distinct_by_id
 from shoplens.operators.ordered import ordered_scan
 from shoplens.operators.ranking import latest_per_key, top_k_per_group
-from shoplens.operators.timed import timed_success
+from shoplens.operators.timed import timed_steps, timed_success
 from shoplens.operators.trailing import trailing_distinct
 
 __all__ = [
@@ -23,6 +23,7 @@ __all__ = [
     "event_calendar",
     "latest_per_key",
     "ordered_scan",
+    "timed_steps",
     "timed_success",
     "top_k_per_group",
     "trailing_distinct",

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens import jobs
+from shoplens.models.propensity import purchase_propensity
 from shoplens.plans import approximate, engagement, event_log, funnels, journeys, reporting
 from shoplens.sources.tables import ShopTables
 
@@ -140,4 +141,23 @@ def test_models_produce_scores(spark, data_root):
     stats = r.agg(F.min("return_probability"), F.max("return_probability"), F.max("holdout_auc")).first()
     assert 0 <= stats[0] <= stats[1] <= 1 and stats[2] > 0.5
     p = jobs.purchase_propensity_model(spark, d)
-    assert p.where("cart_probability < 0 or cart_probability > 1").count() == 0
+    assert p.where("cart_probability < 0 or cart_probability > 1").count() == 0 < p.count()
+
+
+def test_late_cart_adds_do_not_change_what_a_session_is_scored_by(spark, data_root):
+    """Events after the first minute of viewing are no features, so without them open sessions score the same."""
+    t = ShopTables(spark, os.path.join(data_root, "sf0.01"))
+    scores = purchase_propensity(t.events, t.items).persist()
+    last = scores.join(t.events, "session_id").groupBy("session_id").agg(F.max("event_time").alias("t"))
+    # Made up for the test: one more view at the very end of each open session.
+    more = last.select((-F.col("session_id")).alias("id"), F.lit(None).cast("long").alias("user_id"), "session_id",
+                       F.lit("view_item").alias("event_name"), (F.col("t") + F.expr("interval 2 minutes")).alias("event_time"),
+                       F.lit(None).cast("long").alias("item_id"), F.col("t").alias("received_time"))
+    again = dict(purchase_propensity(t.events.unionByName(more), t.items).select("session_id", "cart_probability").collect())
+    kept = [(r.cart_probability, again[r.session_id]) for r in scores.collect() if r.session_id in again]
+    assert kept and all(abs(a - b) < 0.01 for a, b in kept)
+
+
+def test_weekly_login_funnel_reads_the_log_twice_at_most(spark, data_root):
+    df = jobs.login_success_by_week(spark, os.path.join(data_root, "sf0.01"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") <= 2
