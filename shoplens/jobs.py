@@ -556,6 +556,6 @@ def recommend_items(spark: SparkSession, table_dir: str) -> DataFrame:
     earlier, held_out = recommend.split_orders(t.purchases, t.lines)
     listed = reporting.stored_table(recommend.recommend_items(earlier, t.items), f"{folder}/items")
     popular = recommend.popular_items(earlier, t.items)
-    reporting.stored_table(recommend.count_hits(listed, held_out).withColumn("by", F.lit("score")).unionByName(
-        recommend.count_hits(popular, held_out).withColumn("by", F.lit("popularity"))), f"{folder}/hits")
+    reporting.stored_table(recommend.count_hits(listed, held_out, "score").unionByName(
+        recommend.count_hits(popular, held_out, "popularity")), f"{folder}/hits")
     return listed

@@ -8,10 +8,12 @@ from decimal import Decimal
 
 import pytest
 
+from shoplens import jobs
 from shoplens.models import recommend
 from shoplens.plans import demand, dimensions, engagement, event_log
 from shoplens.sources.schemas import SCHEMAS
 from shoplens.sources.tables import ShopTables
+from shoplens.workspace import job_dir
 
 
 def t(day, hour=0, second=0, micro=0):
@@ -111,6 +113,12 @@ def test_recommendations_are_new_items_and_no_worse_than_popular_ones(spark, sf0
     assert hits >= 0.9 * recommend.count_hits(recommend.popular_items(earlier, tables.items), held_out).first().hits > 0
 
 
+def test_hits_are_stored_beside_the_recommendations(spark, sf001):
+    assert jobs.recommend_items(spark, sf001).columns == ["user_id", "rank", "item_id", "score"]
+    hits = spark.read.parquet(job_dir(spark, "recommended_items", sf001) + "/hits").collect()
+    assert {r.by for r in hits} == {"score", "popularity"} and all(0 < r.hits <= r.listed for r in hits)
+
+
 @pytest.mark.parametrize("k", [1, 10])
 def test_buyer_of_everything_gets_nothing(spark, k):
     items = table(spark, "catalog_items", [{"id": i} for i in (1, 2, 3)])
