@@ -94,7 +94,7 @@ def _write_records(folder: str, date: str):
 def _write_index(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
-        name, out, at, lines, blocks = f"{uuid.uuid4().hex}.cdx.gz", None, 0, [], []
+        name, out, at, lines, blocks, start = f"{uuid.uuid4().hex}.cdx.gz", None, 0, [], [], None
 
         def flush():
             nonlocal at, lines
@@ -108,6 +108,7 @@ def _write_index(folder: str):
                 if out is None:
                     store.create_dir(base)
                     out = store.open_output_stream(f"{base}/{name}", compression=None)
+                    start = row
                 lines.append(" ".join(map(str, row)))
                 if len(lines) == BLOCK:
                     flush()
@@ -117,14 +118,14 @@ def _write_index(folder: str):
             directory = _packed("\n".join(blocks).encode())
             out.write(directory)
             out.close()
-            yield pa.RecordBatch.from_pydict({"first": [blocks[0].split(" ")[0]], "file": [name], "offset": [at],
-                                              "length": [len(directory)]})
+            yield pa.RecordBatch.from_pydict({"first": [start[0]], "first_file": [start[1]], "first_offset": [start[2]],
+                                              "file": [name], "offset": [at], "length": [len(directory)]})
     return run
 
 
 @dataclass(frozen=True)
 class Archive:
-    """A folder of archives and index files. ``parts``: first key, name and directory range of each index file."""
+    """A folder of archives and index files. ``parts``: first key, name and directory range of each index file, in the order of their captures."""
 
     folder: str
     parts: list[tuple[str, str, int, int]]
@@ -152,8 +153,10 @@ def write_archive(pages: DataFrame, key: str = "page_id", url: str = "url", html
     captures = stored(told.mapInArrow(_write_records(folder, date), "key string, file string, offset long, length long"),
                       "captures")
     order = captures.repartitionByRange("key", "file", "offset").sortWithinPartitions("key", "file", "offset")
-    parts = order.mapInArrow(_write_index(folder), "first string, file string, offset long, length long").collect()
-    return Archive(folder, sorted(tuple(p) for p in parts))
+    parts = order.mapInArrow(_write_index(folder), "first string, first_file string, first_offset long, "
+                             "file string, offset long, length long").collect()
+    # Many captures of one URL fill several files, so the first key alone doesn't order them.
+    return Archive(folder, [(first, *place) for first, _, _, *place in sorted(tuple(p) for p in parts)])
 
 
 def _look_up(archive: Archive):

@@ -141,6 +141,22 @@ def test_archives_give_back_every_page(spark, monkeypatch):
     assert warc.find_captures(archive, spark.createDataFrame([("http://none.example/",)], "url string")).count() == 0
 
 
+def test_urls_beside_a_hot_one_are_found(spark):
+    hot = [f"http://h{k}.example/" for k in range(4)]
+    urls = [hot[i % 4] if i % 8 else f"http://h{i // 8 % 4}.example/{i}" for i in range(1600)]
+    pages = spark.createDataFrame([(i, u, f"page {i}") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        archive = warc.write_archive(pages)
+        assert all(sum(p[0] == warc.url_key(u) for p in archive.parts) >= 3 for u in hot)
+        got = warc.read_captures(archive, warc.find_captures(archive, pages), payloads=False).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert sorted(int(r.id) for r in got) == list(range(1600))
+
+
 @pytest.mark.parametrize("labelled", [True, False])
 def test_quality_of_junk_is_low(spark, labelled):
     rnd = random.Random(6)
