@@ -6,11 +6,12 @@ word of the corpus, and one way of smoothing. A text's score is the mean, over
 its words, of target loss minus background loss; lower means closer to the
 target.
 
-Words with at least a millionth of the corpus are frequent, and there can be
-no more than a million of them. What is counted of these and of their pairs
-has a known size, and every task gets it. The counts of all other words grow
-with the corpus; they stay in a table that texts are joined with, and as none
-of these words is frequent, no key of that join is hot.
+Every pair of neighbouring words is counted exactly. The difference of losses
+is a sum of three parts: one of the word, one of the word before it, and one
+of the pair, which is 0 for pairs that the corpus doesn't hold. Parts of words
+and pairs with at least a millionth of the corpus are sent to every task;
+there are at most three million. All others stay in a table that grows with
+the corpus; texts are joined with it, and none of its keys is hot.
 """
 
 from __future__ import annotations
@@ -26,145 +27,120 @@ from pyspark.sql import functions as F
 from shoplens.llm.scratch import stored
 from shoplens.llm.windows import mix, run_hashes, text_chunks, utf8, word_bounds
 
-PAIRS = 1 << 20  # counters for pairs of frequent words
 SMOOTH = 100.0  # words' worth of trust in single-word counts against pair counts
 UNSEEN = 0.5  # added to the count of every word
+ANY, START = 1, 2  # in place of a word's hash: any word, and the start of a text
+KEY = "(shiftleft(before, 1) | shiftrightunsigned(before, 63)) ^ word"  # as ``pair_keys``
 
 
-def word_ids(vocabulary: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Hashes and ids of all words (the last id stands for words outside ``vocabulary``), ids before them, words per text."""
-    starts, ends, per_text = word_bounds(data, offsets)
-    words = run_hashes(data, starts, ends)
-    at = np.searchsorted(vocabulary, words)
-    size = len(vocabulary)
-    ids = np.where(np.append(vocabulary, 0)[at] == words, at, size)
-    before = np.append(size + 1, ids[:-1])[:len(ids)]  # the start of a text has an id of its own
-    before[per_text[:-1][per_text[:-1] < len(ids)]] = size + 1
-    return words, ids, before, per_text
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for each pair of hashes."""
+    return (before << np.uint64(1) | before >> np.uint64(63)) ^ word
 
 
-def pair_slots(before: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The counter of each pair."""
-    return (mix((before.astype(np.uint64) << np.uint64(32)) + ids.astype(np.uint64)) >> np.uint64(44)).astype(np.int64) % PAIRS
+def word_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes (before, word) of all words as (any, word), then as (before, any), then as (before, word); words per text."""
+    starts, ends, per_text = word_bounds(data, offsets)
+    words = run_hashes(data, starts, ends)
+    before = np.append(np.uint64(START), words[:-1])[:len(words)]
+    before[per_text[:-1][per_text[:-1] < len(words)]] = START
+    every = np.full(len(words), ANY, np.uint64)
+    return np.concatenate([every, before, before]), np.concatenate([words, every, words]), per_text
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = utf8(batch.column("text"))
-        for a, b in text_chunks(offsets, 8 << 20):
-            part = data[offsets[a]:offsets[b]]
-            starts, ends, _ = word_bounds(part, offsets[a:b + 1] - offsets[a])
-            words, n = np.unique(run_hashes(part, starts, ends), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
-
-
-def _count_both(vocabulary: np.ndarray):
-    """Counts by target and rest: of rare words by hash; per task, of pairs, frequent words and contexts by slot."""
-    def counted(rare: bool, at: np.ndarray, target: np.ndarray, rest: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(at), rare)), pa.array(at.astype(np.int64)), pa.array(target),
-                                           pa.array(rest)], ["rare", "at", "target", "rest"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(vocabulary) + 2
-        counts = np.zeros((2, PAIRS + 2 * size), np.int64)
-        for batch in batches:
-            data, offsets = utf8(batch.column("text"))
-            target = batch.column("target").to_numpy(zero_copy_only=False).astype(np.int64)
-            for a, b in text_chunks(offsets):
-                words, ids, before, per_text = word_ids(vocabulary, data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                of = np.repeat(target[a:b], np.diff(per_text))
-                for k in (0, 1):
-                    i, p = ids[of == k], before[of == k]
-                    paired = (i < size - 2) & (p != size - 2)
-                    for slots in (pair_slots(p[paired], i[paired]), PAIRS + i, PAIRS + size + p):
-                        np.add.at(counts[k], slots, 1)
-                rare = ids == size - 2
-                at, where = np.unique(words[rare].view(np.int64), return_inverse=True)
-                hits = np.bincount(where, of[rare], len(at)).astype(np.int64)
-                yield counted(True, at, hits, np.bincount(where, minlength=len(at)) - hits)
-        slot = np.flatnonzero(counts.any(axis=0))
-        yield counted(False, slot, counts[1, slot], counts[0, slot])
-    return run
+        target = batch.column("target").to_numpy(zero_copy_only=False).astype(np.int64)
+        for a, b in text_chunks(offsets, 4 << 20):
+            before, word, per_text = word_pairs(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+            of = np.tile(np.repeat(target[a:b], np.diff(per_text)), 3)
+            _, at, where = np.unique(pair_keys(before, word), return_index=True, return_inverse=True)
+            hits = np.bincount(where, of, len(at)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (before[at].view(np.int64), word[at].view(np.int64), hits,
+                                       np.bincount(where, minlength=len(at)) - hits)], ["before", "word", "target", "rest"])
 
 
 @dataclass(frozen=True)
 class Frequent:
-    """Counts of both models (rest, target) by slot: pairs, frequent words, contexts. ``n_words``: different words in the corpus."""
+    """Parts of the loss by sorted keys, the last of which stands for none. ``unseen``: that of a word outside the corpus."""
 
-    vocabulary: np.ndarray
-    counts: np.ndarray
-    n_words: int
-
-    def floors(self) -> np.ndarray:
-        """What each model divides word counts by."""
-        return self.counts[:, PAIRS:PAIRS + len(self.vocabulary) + 2].sum(axis=1) + UNSEEN * self.n_words
+    keys: np.ndarray
+    parts: np.ndarray
+    unseen: float
 
     def losses(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per text, the summed difference of losses, without single-word counts of rare words, and the number of words; the rare words, and of which text."""
-        words, ids, before, per_text = word_ids(self.vocabulary, data, offsets)
-        size, slots, loss = len(self.vocabulary) + 2, pair_slots(before, ids), np.zeros(len(ids))
-        rare = ids == size - 2
-        for count, total, sign in zip(self.counts, self.floors(), (1, -1)):
-            single = (count[PAIRS + ids] + UNSEEN) / total
-            context = np.where(before == size - 2, 0, count[PAIRS + size + before])
-            pair = np.minimum(count[slots], context)
-            loss += sign * np.where(rare, -np.log(context + SMOOTH), np.log((pair + SMOOTH * single) / (context + SMOOTH)))
-        total = np.append(0, np.cumsum(loss))
-        return (total[per_text[1:]] - total[per_text[:-1]], np.diff(per_text), words[rare].view(np.int64),
-                np.repeat(np.arange(len(offsets) - 1), np.diff(per_text))[rare])
+        """Per text, the summed difference of losses without rare parts, and the number of words; keys of rare parts, and of which text."""
+        before, word, per_text = word_pairs(data, offsets)
+        keys, sizes = pair_keys(before, word), np.diff(per_text)
+        of = np.tile(np.repeat(np.arange(len(sizes)), sizes), 3)
+        order = np.argsort(keys)
+        keys, of = keys[order], of[order]
+        at = np.searchsorted(self.keys, keys)
+        rare = self.keys[at] != keys
+        loss = np.bincount(of, np.where(rare, 0, self.parts[at]), len(sizes)) + self.unseen * sizes
+        by_text = np.argsort(of[rare], kind="stable")
+        return loss, sizes, keys[rare][by_text].view(np.int64), of[rare][by_text]
 
 
 @dataclass(frozen=True)
 class BigramModels:
-    """Both models: what every task gets, and the table of rare words (word, loss: target minus rest)."""
+    """Both models as parts of the difference of their losses: what every task gets, and the table (key, loss) of the rest."""
 
     frequent: Frequent
     rare: DataFrame
 
 
-def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(word, n) for every word of all texts, words by their hashes."""
-    texts = docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary").alias("text"))
-    return stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-
-
-def fit_models(texts: DataFrame, words: DataFrame, share: float = 1e-6) -> BigramModels:
+def fit_models(texts: DataFrame, share: float = 1e-6) -> BigramModels:
     """Count both models over all ``texts`` (text, target: true for the target's; null is false).
 
-    They share the vocabulary ``words``, from ``count_words``. Words that make
-    up at least ``share`` of the corpus are frequent; at most 1 / share words
-    are, and only their counts reach the driver.
+    Words and pairs that make up at least ``share`` of the corpus are
+    frequent; only they reach the driver, at most 3 / share of them.
     """
-    total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = words.where(F.col("n") >= share * total).select("word").toArrow()
-    vocabulary = np.sort(top.column("word").to_numpy().view(np.uint64))
     texts = texts.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.coalesce("target", F.lit(False)).alias("target"))
-    counted = stored(texts.mapInArrow(_count_both(vocabulary), "rare boolean, at long, target long, rest long")
-                     .groupBy("rare", "at").agg(F.sum("target").alias("target"), F.sum("rest").alias("rest")), "counts")
-    table = counted.where("not rare").toArrow()
-    counts = np.zeros((2, PAIRS + 2 * (len(vocabulary) + 2)))
-    for k, name in enumerate(("rest", "target")):
-        counts[k, table.column("at").to_numpy()] = table.column(name).to_numpy()
-    frequent = Frequent(vocabulary, counts, max(different, 1))
-    rest, target = frequent.floors().tolist()
-    return BigramModels(frequent, counted.where("rare").select(F.col("at").alias("word"), (
-        F.log((F.col("rest") + UNSEEN) / rest) - F.log((F.col("target") + UNSEEN) / target)).alias("loss")))
+    counted = stored(texts.mapInArrow(_count_pairs, "before long, word long, target long, rest long")
+                     .groupBy("before", "word").agg(F.sum("target").alias("target"), F.sum("rest").alias("rest")), "counts")
+    words = counted.where(F.col("before") == ANY)
+    different, *sums = words.agg(F.count(F.lit(1)), *(F.coalesce(F.sum(c), F.lit(0)) for c in ("target", "rest"))).first()
+    target, rest = (n + UNSEEN * max(different, 1) for n in sums)
+    often = F.col("target") + F.col("rest") >= share * sum(sums)
+
+    key, ratio = F.expr(KEY).alias("key"), lambda a, b, more: F.log((F.col(a) + more) / (F.col(b) + more))
+    single = counted.where((F.col("before") == ANY) | (F.col("word") == ANY)).select(
+        key, often.alias("often"), F.when(F.col("before") == ANY, ratio("rest", "target", UNSEEN))
+        .otherwise(ratio("target", "rest", SMOOTH)).alias("loss"))
+    lift = lambda n, alone, total: F.log1p(F.col(n) * total / (SMOOTH * (F.col(alone) + UNSEEN)))
+    paired = lambda pairs: pairs.select(key, often.alias("often"), (
+        lift("rest", "word_rest", rest) - lift("target", "word_target", target)).alias("loss"))
+    alone = lambda some: words.where(some).select("word", F.col("target").alias("word_target"), F.col("rest").alias("word_rest"))
+    # A frequent word is in many pairs, so its counts go to the pairs; only pairs of rare words move.
+    pairs = counted.where((F.col("before") != ANY) & (F.col("word") != ANY)).join(F.broadcast(alone(often)), "word", "left")
+    near = single.unionByName(paired(pairs.where("word_rest is not null")))
+    far = paired(pairs.where("word_rest is null").drop("word_target", "word_rest").join(alone(~often), "word"))
+
+    table = near.where("often").select("key", "loss").toArrow()
+    keys = table.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    frequent = Frequent(np.append(keys[order], np.uint64(2 ** 64 - 1)), np.append(table.column("loss").to_numpy()[order], 0.0),
+                        float(np.log(target / rest)))
+    return BigramModels(frequent, near.where("not often").unionByName(far).select("key", "loss"))
 
 
 def _score(shared):
-    """A row for each text, and one for each rare word in it."""
+    """A row for each text, and one for each rare part of its loss."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
             of, size = batch.column("of").to_numpy(), batch.column("size").to_numpy()
             for a, b in text_chunks(offsets):
                 loss, n, rare, text = shared.value.losses(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                spread = mix(of[a:b].view(np.uint64) + np.arange(a, b, dtype=np.uint64)).view(np.int64)  # texts have no word to meet
+                spread = mix(of[a:b].view(np.uint64) + np.arange(a, b, dtype=np.uint64)).view(np.int64)  # texts have no key to meet
                 at, none = np.append(np.arange(a, b), a + text), np.zeros(len(rare), np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (of[at], size[at], np.append(spread, rare), np.append(loss, none),
                                            np.append(n, none), np.append(np.ones(b - a, np.int64), none))],
-                    ["of", "size", "word", "base", "n", "copies"])
+                    ["of", "size", "key", "base", "n", "copies"])
     return run
 
 
@@ -178,13 +154,11 @@ def score_entropy_difference(docs: DataFrame, models: BigramModels, text: str =
     docs = docs.drop("n_words", "score")
     body = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     own = [F.xxhash64(body).alias("__of"), F.octet_length(body).alias("__size")]
-    rest, target = models.frequent.floors().tolist()
-    unseen = float(np.log(target / rest))
     parts = (docs.select(body.cast("binary").alias("text"), own[0].alias("of"), own[1].alias("size"))
              .mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(models.frequent)),
-                         "of long, size int, word long, base double, n long, copies long"))
-    loss = F.when(F.col("copies") > 0, F.col("base")).otherwise(F.coalesce("loss", F.lit(unseen)))
-    scores = parts.join(models.rare, "word", "left").groupBy(F.col("of").alias("__of"), F.col("size").alias("__size")).agg(
+                         "of long, size int, key long, base double, n long, copies long"))
+    loss = F.when(F.col("copies") > 0, F.col("base")).otherwise(F.coalesce("loss", F.lit(0.0)))
+    scores = parts.join(models.rare, "key", "left").groupBy(F.col("of").alias("__of"), F.col("size").alias("__size")).agg(
         (F.sum("n") / F.sum("copies")).cast("long").alias("n_words"),
         (F.sum(loss) / F.greatest(F.sum("n"), F.lit(1))).alias("score"))
     return docs.select("*", *own).join(scores, ["__of", "__size"]).select(

@@ -11,7 +11,7 @@ import tiktoken
 
 from shoplens.llm import byte_bpe, warc
 from shoplens.llm.decontaminate import find_leaks, without_leaks
-from shoplens.llm.entropy_difference import count_words, fit_models, score_entropy_difference
+from shoplens.llm.entropy_difference import fit_models, score_entropy_difference
 from shoplens.llm.license_scan import notices, scan_licenses
 from shoplens.llm.line_quality import fit_line_quality
 from shoplens.llm.shingle_join import band_plan, link_similar_texts
@@ -176,35 +176,33 @@ def test_target_texts_have_lower_scores(spark, share):
     text = lambda low: " ".join(f"w{low + rnd.randrange(60)}" for _ in range(80))
     rows = [(text(0), True) for _ in range(40)] + [(text(40), False) for _ in range(80)]
     table = spark.createDataFrame(rows, "text string, target boolean")
-    models = fit_models(table, count_words(table), share)
+    models = fit_models(table, share)
     held_out = spark.createDataFrame([(text(0), 1) for _ in range(20)] + [(text(40), 0) for _ in range(20)] + [(t, None) for t in ODD + ODD],
                                      "text string, near int").selectExpr("*", "'x' word", "1 score", "2 n")
     out = score_entropy_difference(held_out, models).collect()
     assert len(out) == 40 + 2 * len(ODD) and all(r.n_words == len((r.text or "").split()) for r in out)
     assert max(r.score for r in out if r.near == 1) < min(r.score for r in out if r.near == 0)
     assert all(r.score == 0 for r in out if not r.n_words)
-    nothing = fit_models(table.limit(0), count_words(table.limit(0)), share)
+    nothing = fit_models(table.limit(0), share)
     assert score_entropy_difference(held_out, nothing).where("score <> 0").count() == 0
 
 
-def test_losses_match_brute_force(spark):
+@pytest.mark.parametrize("share", [1e-6, 0.2, 1])
+def test_losses_match_brute_force(spark, share):
     rows = [("a b a c a b", True), ("a b d e a c", False), ("b b a f", False), ("a b", True), (None, None)]
     table = spark.createDataFrame(rows, "text string, target boolean")
     split = [((t or "").split(), bool(g)) for t, g in rows]
     every = [w for words, _ in split for w in words]
-    frequent = {w for w in every if every.count(w) >= 0.2 * len(every)}
-    assert frequent == {"a", "b"}
 
     def loss(word, before, target):
         texts = [words for words, g in split if g == target]
         single = (sum(t.count(word) for t in texts) + 0.5) / (sum(map(len, texts)) + 0.5 * len({*every}))
-        known = before is None or before in frequent
-        context = sum(x == before for t in texts for x in [None, *t][:len(t)]) if known else 0
-        pair = sum(p == (before, word) for t in texts for p in zip([None, *t], t)) if known and word in frequent else 0
+        context = sum(x == before for t in texts for x in [None, *t][:len(t)])
+        pair = sum(p == (before, word) for t in texts for p in zip([None, *t], t))
         return -np.log((pair + 100 * single) / (context + 100))
 
-    scored = score_entropy_difference(spark.createDataFrame([("a b z c a",), ("b a f b",)], "text string"),
-                                      fit_models(table, count_words(table), 0.2)).collect()
+    scored = score_entropy_difference(spark.createDataFrame([("a b z c a",), ("b a f b",), ("d e a c d",)], "text string"),
+                                      fit_models(table, share)).collect()
     for r in scored:
         words = r.text.split()
         want = [loss(w, b, True) - loss(w, b, False) for b, w in zip([None, *words], words)]
