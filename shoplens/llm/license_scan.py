@@ -1,8 +1,8 @@
 """Tell the licence of every file of a tree, from its own notice or from the nearest licence file above it.
 
 Lines of files (and whole licence files) are compared with template notices
-by the cosine of sparse TF-IDF vectors; how rare a template's term is comes
-from all files, and other terms count as the rarest. A line can only reach the threshold
+by the cosine of sparse TF-IDF vectors; how rare a term is comes from all
+files. A line can only reach the threshold
 if it holds one of a template's heaviest terms, so lines without any are
 passed over without loss. Files without a notice inherit the licence of the
 nearest ancestor folder that has a licence file; folders are matched by
@@ -53,19 +53,18 @@ def scan_licenses(files: DataFrame, templates: DataFrame, path: str = "path", te
     columns = [c for c in files.columns if c not in (text, "license", "score", "license_from")]
     sample = templates.where("text is not null").select("license", "text", F.xxhash64("license", "text").alias("id")).distinct()
     tf = _counts(sample, "id", "text")
-    named = stored(tf.select("term").distinct(), "terms")
     every = stored(files.agg(F.count(F.lit(1)).alias("every")), "every")
     rarity = lambda df: F.log((1 + F.col("every")) / (1 + df)) + 1
-    held = (files.select(F.explode(F.array_distinct(_terms(F.col(f"`{text}`")))).alias("term"))
-            .join(named, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("df")))
-    idf = named.join(held, "term", "left").join(F.broadcast(every)).select(
-        "term", rarity(F.coalesce("df", F.lit(0))).alias("idf"))
+    held = stored(files.select(F.explode(F.array_distinct(_terms(F.col(f"`{text}`")))).alias("term"))
+                  .groupBy("term").agg(F.count(F.lit(1)).alias("df")), "frequencies")
+    weigh = lambda counts: (counts.join(held, "term", "left").join(F.broadcast(every))
+                            .select("id", "term", (F.col("tf") * rarity(F.coalesce("df", F.lit(0)))).alias("w")))
     per = Window.partitionBy("id")
-    vectors = (tf.join(idf, "term").withColumn("w", F.col("tf") * F.col("idf"))
+    vectors = (weigh(tf)
                .withColumn("w", F.col("w") / F.sqrt(F.sum(F.col("w") * F.col("w")).over(per)))
                .withColumn("rest", F.sum(F.col("w") * F.col("w")).over(
                    per.orderBy("w", "term").rowsBetween(Window.unboundedPreceding, 0))))
-    vectors = stored(vectors.join(sample.select("id", "license"), "id").select("term", "idf", "id", "license", "w", "rest"),
+    vectors = stored(vectors.join(sample.select("id", "license"), "id").select("term", "id", "license", "w", "rest"),
                      "templates")
     telling = stored(vectors.where(F.col("rest") >= (least - 1e-9) ** 2).select("term").distinct(), "telling")
 
@@ -76,10 +75,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame, path: str = "path", te
                    .select("k1", "k2", "line", F.explode(_terms(F.col("line"))).alias("term"))
                    .join(telling, "term", "left_semi").select("k1", "k2", F.xxhash64("line").alias("id"), "line")
                    .distinct(), "lines")
-    terms = _counts(lines.select("id", "line").distinct(), "id", "line")
-    known = vectors.select("term", "idf").distinct()
-    weighed = (terms.join(known, "term", "left").join(F.broadcast(every))
-               .select("id", "term", (F.col("tf") * F.coalesce("idf", rarity(F.lit(0)))).alias("u")))
+    weighed = weigh(_counts(lines.select("id", "line").distinct(), "id", "line")).withColumnRenamed("w", "u")
     size = weighed.groupBy("id").agg(F.sqrt(F.sum(F.col("u") * F.col("u"))).alias("size"))
     alike = (weighed.join(vectors.select("term", F.col("id").alias("template"), "license", "w"), "term")
              .groupBy("id", "template", "license").agg(F.sum(F.col("u") * F.col("w")).alias("dot")).join(size, "id")

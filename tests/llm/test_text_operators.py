@@ -120,6 +120,13 @@ def test_licences_are_read_or_inherited(spark):
         "a/b/d/LICENSE.txt": ("CC-BY-4.0", "file"), "a/b/d/z.py": ("CC-BY-4.0", "a/b/d"), "q/w.py": (None, None), None: (None, None)}
 
 
+def test_ordinary_words_beside_a_notice_weigh_little(spark):
+    more = "see the file for more details about how to use and share this work with all others"
+    files = [(f"d{i}/x.txt", f"{more} {i}") for i in range(300)] + [("y.txt", f"Licensed under the Apache License, Version 2.0; {more}.")]
+    out = scan_licenses(spark.createDataFrame(files, "path string, text string"), notices(spark)).where("license is not null").collect()
+    assert [(r.path, r.license) for r in out] == [("y.txt", "Apache-2.0")] and out[0].score > 0.8
+
+
 def test_archives_give_back_every_page(spark, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK", 3)
     html = [None, "", "<p>a</p>", "<p>é</p>", "<p>a</p>", "x" * 300_000, "<p>a</p>"]
