@@ -1,11 +1,11 @@
 """Tell the licence of every file of a tree, from its own notice or from the nearest licence file above it.
 
-Lines of files (and whole licence files) are compared with template notices
-by the cosine of sparse TF-IDF vectors; how rare a term is comes from all
-files. A line can only reach the threshold
-if it holds one of a template's heaviest terms, so lines without any are
-passed over without loss. Files without a notice inherit the licence of the
-nearest ancestor folder that has a licence file; folders are matched by
+Lines, paragraphs and comments of files (and whole licence files) are compared
+with notices, standard headers and licence texts by the cosine of sparse TF-IDF vectors; how rare a term is comes from all
+files. A passage can only reach the threshold if it holds one of a template's
+rarer terms, so passages without any are passed over without loss. Long
+licence texts are compared with whole licence files only. Files without a notice inherit the licence of the
+nearest ancestor folder that has a licence file, known or not; folders are matched by
 joining on paths. Everything runs as Spark SQL expressions.
 """
 
@@ -21,11 +21,26 @@ from shoplens.llm.scratch import stored
 
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.][a-z]+)?$"
 
+LONG = 500  # terms; a longer template is compared with whole licence files only
+WORDLESS = r"\n[\x00-\x09\x0B-/:-@\[-`{-\x7F]*\n"  # a line without words, which parts paragraphs
+CODE = r"(?m)^(?![ \t]*(?:[#*;%]|//|--)).*$"  # a line that isn't a comment
+ENCLOSED = r'(?s)/\*.*?\*/|<!--.*?-->|""".*?"""'
+
 
 def notices(spark: SparkSession) -> DataFrame:
-    """(license, text): common short notices, by their SPDX names."""
-    with (Path(__file__).parent / "license_notices.csv").open(newline="") as file:
-        return spark.createDataFrame([(r["license"], r["text"]) for r in csv.DictReader(file)], "license string, text string")
+    """(license, text): licence texts, standard headers, titles and common short notices, by their SPDX names."""
+    here = Path(__file__).parent
+    rows = [(p.name.removesuffix(".txt"), p.read_text("utf-8")) for p in sorted((here / "license_texts").glob("*.txt"))]
+    with (here / "license_notices.csv").open(newline="") as file:
+        rows += [(r["license"], r["text"]) for r in csv.DictReader(file)]
+    return spark.createDataFrame(rows, "license string, text string")
+
+
+def _passages(text: Column) -> Column:
+    """All lines of a text, and its paragraphs and comments of several lines."""
+    comments = F.split(F.regexp_replace(text, CODE, "\f"), "[\n\f]*\f[\n\f]*")
+    blocks = F.concat(F.split(text, WORDLESS), comments, F.regexp_extract_all(text, F.lit(ENCLOSED), F.lit(0)))
+    return F.array_distinct(F.concat(F.split(text, "\n"), F.filter(blocks, lambda block: F.contains(block, F.lit("\n")))))
 
 
 def _terms(text: Column) -> Column:
@@ -44,11 +59,11 @@ def scan_licenses(files: DataFrame, templates: DataFrame, path: str = "path", te
     """The columns of ``files`` but ``text``, with ``license``, ``score`` and ``license_from``.
 
     ``license``: the template most alike (ties: the first by name) among those
-    with a cosine of at least ``least``, for the file's best line.
+    with a cosine of at least ``least``, for the file's best passage.
     ``license_from``: 'file' if the file has a notice, else the folder whose
     licence file it inherits from ('' is the root), else null, as are the
-    other two. A null text has no notice, a file with a null path inherits
-    nothing. Columns of these names are replaced; equal rows get equal results.
+    other two. They are null too if that licence file isn't recognised. A null
+    text has no notice, a file with a null path inherits nothing. Columns of these names are replaced; equal rows get equal results.
     """
     columns = [c for c in files.columns if c not in (text, "license", "score", "license_from")]
     sample = templates.where("text is not null").select("license", "text", F.xxhash64("license", "text").alias("id")).distinct()
@@ -58,36 +73,41 @@ def scan_licenses(files: DataFrame, templates: DataFrame, path: str = "path", te
     held = stored(files.select(F.explode(F.array_distinct(_terms(F.col(f"`{text}`")))).alias("term"))
                   .groupBy("term").agg(F.count(F.lit(1)).alias("df")), "frequencies")
     weigh = lambda counts: (counts.join(held, "term", "left").join(F.broadcast(every))
-                            .select("id", "term", (F.col("tf") * rarity(F.coalesce("df", F.lit(0)))).alias("w")))
+                            .select("id", "term", "tf", (F.col("tf") * rarity(F.coalesce("df", F.lit(0)))).alias("w")))
     per = Window.partitionBy("id")
     vectors = (weigh(tf)
                .withColumn("w", F.col("w") / F.sqrt(F.sum(F.col("w") * F.col("w")).over(per)))
                .withColumn("rest", F.sum(F.col("w") * F.col("w")).over(
-                   per.orderBy("w", "term").rowsBetween(Window.unboundedPreceding, 0))))
-    vectors = stored(vectors.join(sample.select("id", "license"), "id").select("term", "id", "license", "w", "rest"),
+                   per.orderBy(F.col("w") / F.col("tf"), "term").rowsBetween(Window.unboundedPreceding, 0))))
+    vectors = stored(vectors.join(sample.select("id", "license", (F.size(_terms(F.col("text"))) > LONG).alias("long")), "id")
+                     .select("term", F.col("id").alias("template"), "license", "long", "w", "rest"),
                      "templates")
-    telling = stored(vectors.where(F.col("rest") >= (least - 1e-9) ** 2).select("term").distinct(), "telling")
+    telling = stored(vectors.where(~F.col("long") & (F.col("rest") >= (least - 1e-9) ** 2)).select("term").distinct(), "telling")
 
     key = [F.xxhash64(*files.columns).alias("k1"), F.xxhash64(F.lit(1), *files.columns).alias("k2")]
     whole = F.col(f"`{path}`").rlike(LICENCE_FILE)
-    passages = F.when(whole, F.array_append(F.split(f"`{text}`", "\n"), F.col(f"`{text}`"))).otherwise(F.split(f"`{text}`", "\n"))
-    lines = stored(files.select(*key, F.explode(passages).alias("line"))
-                   .select("k1", "k2", "line", F.explode(_terms(F.col("line"))).alias("term"))
-                   .join(telling, "term", "left_semi").select("k1", "k2", F.xxhash64("line").alias("id"), "line")
-                   .distinct(), "lines")
-    weighed = weigh(_counts(lines.select("id", "line").distinct(), "id", "line")).withColumnRenamed("w", "u")
-    size = weighed.groupBy("id").agg(F.sqrt(F.sum(F.col("u") * F.col("u"))).alias("size"))
-    alike = (weighed.join(vectors.select("term", F.col("id").alias("template"), "license", "w"), "term")
-             .groupBy("id", "template", "license").agg(F.sum(F.col("u") * F.col("w")).alias("dot")).join(size, "id")
-             .withColumn("score", F.least(F.lit(1.0), F.round(F.col("dot") / F.col("size"), 9))).where(F.col("score") >= least))
-    best = alike.groupBy("id").agg(F.min(F.struct((-F.col("score")).alias("s"), "license")).alias("best"))
+    told = (files.select(*key, F.explode(_passages(F.col(f"`{text}`"))).alias("line"))
+            .select("k1", "k2", "line", F.lit(False).alias("entire"), F.explode(_terms(F.col("line"))).alias("term"))
+            .join(telling, "term", "left_semi").drop("term"))
+    entire = files.where(whole & F.col(f"`{text}`").isNotNull()).select(*key, F.col(f"`{text}`").alias("line"), F.lit(True).alias("entire"))
+    lines = stored(told.unionByName(entire).distinct().withColumn("id", F.xxhash64("line", "entire")), "lines")
+
+    def alike(passages: DataFrame, against: DataFrame) -> DataFrame:
+        weighed = weigh(_counts(passages.select("id", "line").distinct(), "id", "line")).withColumnRenamed("w", "u")
+        size = weighed.groupBy("id").agg(F.sqrt(F.sum(F.col("u") * F.col("u"))).alias("size"))
+        return (weighed.join(against, "term").groupBy("id", "template", "license").agg(F.sum(F.col("u") * F.col("w")).alias("dot"))
+                .join(size, "id").withColumn("score", F.least(F.lit(1.0), F.round(F.col("dot") / F.col("size"), 9)))
+                .where(F.col("score") >= least))
+
+    scored = alike(lines, vectors.where("not long")).unionByName(alike(lines.where("entire"), vectors.where("long")))
+    best = scored.groupBy("id").agg(F.min(F.struct((-F.col("score")).alias("s"), "license")).alias("best"))
     own = stored(lines.join(best, "id").groupBy("k1", "k2").agg(F.min("best").alias("best")), "own")
 
     slim = (files.select(*(F.col(f"`{c}`") for c in columns), *key, whole.alias("__whole"),
                          F.regexp_extract(F.concat(F.lit("/"), F.ltrim(F.col(f"`{path}`"), F.lit("/"))), "^(.*)/", 1).alias("__dir"))
             .join(own, ["k1", "k2"], "left"))
     slim = stored(slim.drop("k1", "k2"), "files")
-    granted = slim.where("__whole and best is not null").groupBy(F.col("__dir").alias("above")).agg(F.min("best").alias("given"))
+    granted = slim.where("__whole").groupBy(F.col("__dir").alias("above")).agg(F.min("best").alias("given"))
     parts = F.split("__dir", "/")
     above = slim.select("__dir").where("__dir is not null").distinct().withColumn(
         "depth", F.explode(F.sequence(F.lit(1), F.size(parts)))).withColumn(

@@ -120,6 +120,24 @@ def test_licences_are_read_or_inherited(spark):
         "a/b/d/LICENSE.txt": ("CC-BY-4.0", "file"), "a/b/d/z.py": ("CC-BY-4.0", "a/b/d"), "q/w.py": (None, None), None: (None, None)}
 
 
+def test_headers_and_licence_texts_are_known(spark):
+    gpl = ["Copyright 2020 A. Author", "", "This program is free software: you can redistribute it and/or modify",
+           "it under the terms of the GNU General Public License as published by",
+           "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version."]
+    texts = {}
+    for r in notices(spark).collect():
+        texts[r.license] = max(texts.get(r.license, ""), r.text, key=len)
+    files = [("a.py", "\n".join(f"# {x}" for x in gpl) + "\nimport os\n" + "x = os.sep\n" * 50), ("b.c", f"/*\n{texts['BSD-3-Clause']}*/\nint x;"),
+             ("c.c", f"/*\n{texts['BSD-2-Clause']}*/\nint x;"), ("d.c", f"/*\n{texts['ISC']}*/\nint x;"),
+             ("LICENSE", texts["MIT"]), ("p/LICENSE", "Ask the owner."), ("p/q/x.py", "code"), ("r/x.py", "code")]
+    files += [(f"{k}/COPYING", texts[k].split("\n", 12)[-1]) for k in ("GPL-2.0", "GPL-3.0", "Apache-2.0", "MPL-2.0", "LGPL-2.1")]
+    out = scan_licenses(spark.createDataFrame(files, "path string, text string"), notices(spark)).collect()
+    assert {r.path: (r.license, r.license_from) for r in out} == {
+        "a.py": ("GPL-3.0", "file"), "b.c": ("BSD-3-Clause", "file"), "c.c": ("BSD-2-Clause", "file"), "d.c": ("ISC", "file"),
+        "LICENSE": ("MIT", "file"), "p/LICENSE": (None, "p"), "p/q/x.py": (None, "p"), "r/x.py": ("MIT", ""),
+        **{f"{k}/COPYING": (k, "file") for k in ("GPL-2.0", "GPL-3.0", "Apache-2.0", "MPL-2.0", "LGPL-2.1")}}
+
+
 def test_ordinary_words_beside_a_notice_weigh_little(spark):
     more = "see the file for more details about how to use and share this work with all others"
     files = [(f"d{i}/x.txt", f"{more} {i}") for i in range(300)] + [("y.txt", f"Licensed under the Apache License, Version 2.0; {more}.")]
