@@ -1,6 +1,7 @@
 """Find passages of test items in training texts, even with some words replaced.
 
-Fixed masks pick some words of a window and ignore the others. Windows of
+Masks pick some words of a window and ignore the others; they are chosen by
+the length of an item, so that no allowed change of words escapes all. Windows of
 test items and of training texts whose picked words have equal hashes are
 joined; a hit fixes how the item lies along the text. The words of both are
 then compared around the hit, position by position. Everything runs as Spark
@@ -17,9 +18,24 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.scratch import stored
 
-MASKS = ("1111011", "11011011", "1110000111")
-SHORTEST = min(map(len, MASKS))
-BLOCK = 200_000  # words of test items that are broadcast at once, with three seeds each
+WHOLE = 7  # items of fewer words match only as a whole
+BLOCK = 200_000  # words of test items that are broadcast at once, with about three seeds each
+
+
+def masks_for(size: int, least_words: int, share: float) -> tuple[str, ...]:
+    """Masks for an item of ``size`` words; one fits on equal words wherever the replaced words of a passage are.
+
+    The passage is cut into two parts more than words may be replaced, so two
+    parts stay as they are. There is a mask for two parts at each distance.
+    """
+    if size < WHOLE:
+        return ("1" * size,)
+    span = min(size, least_words)
+    spare = span - math.ceil(share * span)
+    part = span // (spare + 2)
+    if not spare or not part:
+        return ("1" * (1 if spare else span),)
+    return tuple("1" * part + "0" * part * gap + "1" * part for gap in range(spare + 1))
 
 
 def words_of(text: Column) -> Column:
@@ -27,25 +43,27 @@ def words_of(text: Column) -> Column:
     return F.split(F.btrim(F.lower(text), F.lit(" \t\n\v\f\r")), r"[\x20\x09-\x0D]+")
 
 
-def _seeds(words: str, at: str) -> list[Column]:
-    """A hash for each mask laid at position ``at``."""
-    return [F.xxhash64(F.lit(k), *(F.get(words, F.col(at) + i) for i, c in enumerate(mask) if c == "1"))
-            for k, mask in enumerate(MASKS)]
+def _seeds(masks: list[str]) -> list[Column]:
+    """A hash for each mask laid on ``words`` at position ``at``."""
+    return [F.xxhash64(F.lit(k), *(F.get("words", F.col("at") + i) for i, c in enumerate(mask) if c == "1"))
+            for k, mask in enumerate(masks)]
 
 
-def _windows(rows: DataFrame) -> DataFrame:
+def _windows(rows: DataFrame, shortest: int) -> DataFrame:
     """A row for every start of a shortest window."""
-    return (rows.where(F.size("words") >= SHORTEST)
-            .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - SHORTEST))))
+    return (rows.where(F.size("words") >= shortest)
+            .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - shortest))))
 
 
 def _leak(least_words: int, share: float) -> Column:
     """Whether ``region``, the words that lie along ``item_words`` from word ``skip`` on, has a stretch of them; else null."""
     same = F.transform("region", lambda word, i: F.when(word == F.get("item_words", F.col("skip") + i), 1).otherwise(0))
-    span = F.least(F.lit(least_words), F.size("item_words"))
+    size = F.size("item_words")
+    span = F.when(size < WHOLE, size).otherwise(F.least(F.lit(least_words), size))
+    enough = F.when(size < WHOLE, span).otherwise(share * span)
     total = lambda values: F.aggregate(values, F.lit(0), lambda n, x: n + x)
     dense = F.when(F.size("region") >= span, F.exists(F.sequence(F.lit(1), F.size("region") - span + 1),
-                   lambda i: total(F.slice(same, i, span)) >= share * span)).otherwise(False)
+                   lambda i: total(F.slice(same, i, span)) >= enough)).otherwise(False)
     return F.when(dense, total(same))
 
 
@@ -58,8 +76,7 @@ def find_leaks(docs: DataFrame, tests: DataFrame, keep: tuple[str, ...] = ("doc_
     and distance in the text, whatever stands between. ``start`` is the text's
     word where it begins (from 0), ``n_alike`` the number of words alike over
     the whole item. Case makes no difference. Null and empty texts hold
-    nothing. Items of under 7 words are too short to tell from chance and match
-    nothing; of items with equal words, the smallest stands for all. Rows
+    nothing. Items of under 7 words count only if all their words stand there; of items with equal words, the smallest stands for all. Rows
     equal in ``keep`` and passage give one row.
 
     Test items are broadcast in blocks of ``BLOCK`` words, with a pass over
@@ -67,17 +84,24 @@ def find_leaks(docs: DataFrame, tests: DataFrame, keep: tuple[str, ...] = ("doc_
     """
     items = stored(
         tests.select(F.col(f"`{item}`").alias("item"), words_of(F.col(f"`{item_text}`")).alias("item_words"))
-        .groupBy("item_words").agg(F.min("item").alias("item")).where(F.size("item_words") >= SHORTEST)
+        .groupBy("item_words").agg(F.min("item").alias("item")).where("item_words <> array('')")
         .withColumn("number", F.xxhash64("item_words")), "items")
     blocks = max(1, math.ceil((items.agg(F.sum(F.size("item_words"))).first()[0] or 0) / BLOCK))
+    most = max(WHOLE, least_words)  # longer items have the same masks
+    sizes = [x[0] for x in items.select(F.least(F.size("item_words"), F.lit(most))).distinct().collect()] or [most]
+    chosen = {size: masks_for(size, least_words, share) for size in sizes}
+    masks = sorted({mask for some in chosen.values() for mask in some})
+    shortest = min(map(len, masks))
+    own = F.array(*(F.array(*(F.lit(m in chosen.get(size, ())) for m in masks)) for size in range(most + 1)))
     texts = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), words_of(F.col(f"`{text}`")).alias("words"))
-    spread = _windows(texts).select("row", "words", F.col("at").alias("text_at"), F.explode(F.array(*_seeds("words", "at"))).alias("seed"))
+    spread = _windows(texts, shortest).select("row", "words", F.col("at").alias("text_at"), F.explode(F.array(*_seeds(masks))).alias("seed"))
 
     def leaks_of(block: int) -> DataFrame:
         part = items.where(F.pmod("number", F.lit(blocks)) == block)
-        seeds = (_windows(part.withColumnRenamed("item_words", "words"))
-                 .select("number", "at", F.size("words").alias("size"), F.posexplode(F.array(*_seeds("words", "at"))).alias("mask", "seed"))
-                 .where(F.col("at") + F.get(F.array(*(F.lit(len(m)) for m in MASKS)), "mask") <= F.col("size"))
+        seeds = (_windows(part.withColumnRenamed("item_words", "words"), shortest)
+                 .select("number", "at", F.size("words").alias("size"), F.posexplode(F.array(*_seeds(masks))).alias("mask", "seed"))
+                 .where(F.col("at") + F.get(F.array(*(F.lit(len(m)) for m in masks)), "mask") <= F.col("size"))
+                 .where(F.get(F.get(own, F.least("size", F.lit(most))), "mask"))
                  .select("seed", "number", "size", "at").distinct())
         offset = F.col("text_at") - F.col("at")
         skip = F.greatest(F.lit(0), -offset)

@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+import itertools
+import math
 import os
 import random
 
@@ -10,7 +12,7 @@ import pytest
 import tiktoken
 
 from shoplens.llm import byte_bpe, warc
-from shoplens.llm.decontaminate import find_leaks, without_leaks
+from shoplens.llm.decontaminate import find_leaks, masks_for, without_leaks
 from shoplens.llm.entropy_difference import fit_models, score_entropy_difference
 from shoplens.llm.license_scan import notices, scan_licenses
 from shoplens.llm.line_quality import fit_line_quality
@@ -110,6 +112,24 @@ def test_leaks_are_found_in_spite_of_replaced_words(spark):
     assert find_leaks(docs, tests.limit(0)).count() == 0 and without_leaks(docs, tests.limit(0)).count() == 30
 
 
+@pytest.mark.parametrize("least_words, share", [(12, 0.8), (9, 0.5), (12, 1.0), (20, 0.85)])
+def test_no_allowed_change_of_words_escapes_all_masks(least_words, share):
+    for size in range(1, 21):
+        span = min(size, least_words) if size >= 7 else size
+        spare = span - math.ceil(share * span) if size >= 7 else 0
+        picks = [{at + i for i, c in enumerate(mask) if c == "1"} for mask in masks_for(size, least_words, share)
+                 for at in range(span - len(mask) + 1)]
+        assert all(any(p.isdisjoint(gone) for p in picks) for gone in itertools.combinations(range(span), spare))
+
+
+def test_short_items_are_found(spark):
+    items = ["who wrote it", "a b c d e f g", "h i j k l m n o p q"]
+    texts = ["so who wrote it then", "who wrote that", "a b c X e f g", "a b X d X f g", "h i j X l m X o p q", "it", "who wrote it"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 0, 1, 3), (2, 1, 0, 6), (4, 2, 0, 8), (6, 0, 0, 3)]
+
+
 def test_licences_are_read_or_inherited(spark):
     notice = {r.license: r.text for r in notices(spark).collect()}
     files = [("a/LICENSE", notice["Apache-2.0"]), ("a/b/c/x.py", "code\n"), ("a/b/y.py", f"code\n{notice['GPL-3.0']}\nmore"),
