@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import byte_bpe
 from shoplens.llm.automaton import remove_repeated_passages
+from shoplens.llm.collocations import mine_collocations
 from shoplens.llm.decontaminate import find_leaks
 from shoplens.llm.entropy_difference import fit_models, score_entropy_difference
+from shoplens.llm.filter_audit import audit_orders, failure_counts
 from shoplens.llm.line_quality import LineQuality, fit_line_quality
 from shoplens.llm.shingle_join import link_similar_texts
 from shoplens.llm.suffix_order import remove_repeated_bytes
+from shoplens.llm.token_counts import count_tokens, read_pieces
 from shoplens.llm.vector_join import link_similar_vectors
 from shoplens.llm.warc import find_captures, read_captures, write_archive
 
@@ -109,3 +112,20 @@ def leaked_items(spark: SparkSession, table_dir: str) -> DataFrame:
     found = find_leaks(table(spark, table_dir, "documents"), table(spark, table_dir, "benchmark"))
     return found.select("doc_id", F.col("item").alias("item_id"), F.col("start").alias("start_word"),
                         F.col("n_alike").alias("n_words_alike"))
+
+
+def token_lengths(spark: SparkSession, table_dir: str, most: int = 4096) -> DataFrame:
+    """Per document, its tokens under the 32,000-piece vocabulary, and whether a context of ``most`` is too short for it."""
+    scores = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    counted = count_tokens(table(spark, table_dir, "documents").select("doc_id", "text"), scores)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > most).alias("over_limit"))
+
+
+def collocations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return mine_collocations(table(spark, table_dir, "documents"))
+
+
+def filter_overlap(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What five document filters remove per language, in every order."""
+    return audit_orders(failure_counts(table(spark, table_dir, "documents"), table(spark, table_dir, "labels")))
