@@ -26,7 +26,7 @@ from shoplens.llm.windows import mix, run_hashes, utf8
 
 BLOCK = 1 << 22  # bytes of text handled at once
 BURST = 4096  # phrases in a hash table before it bursts
-MOST = 2_000_000  # phrases that a task holds before it writes them out
+MOST = 1_500_000  # phrases that a task holds before it writes them out
 BITS = 1 << 27  # of the bitmap of frequent parts: 16 MB
 SHARE = 1000  # phrases beginning with a part that makes up more than 1/SHARE of all are dealt one by one
 
@@ -34,12 +34,20 @@ CUT, GAP = np.zeros(256, bool), np.zeros(256, bool)
 CUT[[ord(c) for c in ".,;:!?\n\x0b\x0c\r"]] = True
 GAP[[ord(c) for c in " \t"]] = True
 GAP |= CUT
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 class Node(dict):
     """A place of the trie: the next word's id, as bytes, leads to a further node or a hash table."""
 
 
+def as_bytes(phrases: np.ndarray) -> list[bytes]:
+    """Each row of ids as bytes."""
+    width = 4 * phrases.shape[1]
+    return np.ascontiguousarray(phrases.astype(">u4")).view(f"V{width}").ravel().tolist() if width else [b""] * len(phrases)
+
+
 class PhraseTrie:
     """Counts phrases of word ids. It begins as one hash table."""
 
@@ -48,26 +56,32 @@ class PhraseTrie:
         self.size = 0
 
     def add(self, phrases: np.ndarray, counts: np.ndarray) -> None:
-        """Add distinct phrases, a row of ids each."""
-        keys = np.ascontiguousarray(phrases.astype(">u4")).view(f"V{4 * phrases.shape[1]}").ravel()
-        for phrase, n in zip(keys.tolist(), counts.tolist()):
-            above, table, at = None, self.root, 0
-            while table.__class__ is Node:  # a phrase that ends here goes on as b""
-                above, head = table, phrase[at:at + 4]
-                table, at = above.get(head), at + 4
-            if table is None:
-                table = above[head] = {}
-            rest = phrase[at:]
-            if rest in table:
-                table[rest] += n
-                continue
-            table[rest] = n
-            self.size += 1
-            if len(table) > BURST and len(rest) > 4:
-                if above is None:
-                    self.root = self._burst(table)
-                else:
-                    above[head] = self._burst(table)
+        """Add distinct phrases, a row of ids each, in which those with one first word follow each other."""
+        counts = counts.tolist()
+        if self.root.__class__ is not Node:
+            self.root = self._merge(self.root, as_bytes(phrases), counts)
+            return
+        first = np.flatnonzero(np.diff(phrases[:, 0], prepend=-1))
+        rests, root = as_bytes(phrases[:, 1:]), self.root
+        for head, a, b in zip(as_bytes(phrases[first, :1]), first.tolist(), [*first[1:].tolist(), len(phrases)]):
+            root[head] = self._merge(root.get(head), rests[a:b], counts[a:b])
+
+    def _merge(self, table: dict | None, rests: list[bytes], counts: list[int]) -> dict:
+        """The table or node with the counts of further phrases, given without the words that lead to it."""
+        if table.__class__ is Node:  # a phrase that ends here goes on as b""
+            for rest, n in zip(rests, counts):
+                table[rest[:4]] = self._merge(table.get(rest[:4]), [rest[4:]], [n])
+            return table
+        new = dict(zip(rests, counts))
+        if table:
+            self.size -= len(table)
+            for rest in table.keys() & new.keys():
+                new[rest] += table[rest]
+            table.update(new)
+        else:
+            table = new
+        self.size += len(table)
+        return self._burst(table) if len(table) > BURST and len(rests[0]) > 4 else table
 
     @staticmethod
     def _burst(table: dict) -> Node:
@@ -99,6 +113,14 @@ class PhraseTrie:
             yield np.hstack([first, ids(rests, size) if size else first[:, :0]]), np.array(counts)
 
 
+def join_hashes(words: list[np.ndarray]) -> np.ndarray:
+    """Hashes of phrases from those of their first, second and further words."""
+    out = words[0]
+    for more in words[1:]:
+        out = mix(out * np.uint64(0xD6E8FEB86659FD93) + more)
+    return out
+
+
 class Words:
     """The words of a block of texts.
 
@@ -110,22 +132,23 @@ class Words:
 
     def __init__(self, data: np.ndarray, texts: np.ndarray, langs: list[str], whole: bool):
         """``texts``: where texts begin, the first at or before 0; ``whole``: whether the last word has ended."""
-        solid = ~GAP[data]
-        first = solid.copy()
-        first[1:] &= ~solid[:-1]
-        inner = texts[texts > 0]
-        first[inner] = solid[inner]
-        self.starts = np.flatnonzero(first)
-        text = np.searchsorted(texts, self.starts, side="right") - 1
-        self.piece = np.cumsum(CUT[data])[self.starts] + text
-        bounds = np.append(np.cumsum(solid)[self.starts] - 1, solid.sum())
-        self.next = int(self.starts[-1]) if len(self.starts) else len(data)
+        solid = np.zeros(len(data) + 2, np.int8)
+        solid[1:-1] = ~GAP[data]
+        change = np.diff(solid)
+        starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+        inner = np.unique(texts[texts > 0])
+        touching = inner[solid[inner] + solid[inner + 1] == 2]  # the text before ends with a word, and this begins with one
+        if len(touching):
+            starts, ends = np.sort(np.append(starts, touching)), np.sort(np.append(ends, touching))
+        self.next = int(starts[-1]) if len(starts) else len(data)
         if not whole:
-            self.starts, self.piece, text, bounds = (x[:-1] for x in (self.starts, self.piece, text, bounds))
-        body = data[solid]
-        body = np.where((body >= 65) & (body <= 90), body + 32, body).astype(np.uint8)
-        coded = pa.StringArray.from_buffers(len(self.starts), pa.py_buffer(bounds.astype(np.int32)),
-                                            pa.py_buffer(body)).dictionary_encode()
+            starts, ends = starts[:-1], ends[:-1]
+        self.starts = starts
+        text = np.searchsorted(texts, starts, side="right") - 1
+        self.piece = np.searchsorted(np.flatnonzero(CUT[data]), starts) + text
+        bounds = np.append(0, np.cumsum(ends - starts)).astype(np.int32)
+        coded = pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds),
+                                            pa.py_buffer(LOWER[data[solid[1:-1].view(bool)]])).dictionary_encode()
         names = coded.dictionary
         known, lang = np.unique(np.array(langs, object), return_inverse=True)
         used, self.kind = np.unique(lang[text] * max(1, len(names)) + coded.indices.to_numpy(), return_inverse=True)
@@ -138,15 +161,16 @@ class Words:
 
     def part_hashes(self, size: int) -> np.ndarray:
         """A hash for the word, or for the pair of words, that begins at each word."""
-        own = self.hashes[self.kind]
-        return own if size == 1 else mix(own[:-1] * np.uint64(0xD6E8FEB86659FD93) + own[1:])
+        return join_hashes([self.hashes[self.kind[k:len(self.kind) - size + 1 + k]] for k in range(size)])
 
 
-def phrase_runs(docs: DataFrame, sizes: tuple[int, ...], parts: bytes | None = None) -> DataFrame:
-    """(lang, phrase, size, n): phrases of the given numbers of words, each counted once or a few times per task.
+def phrase_runs(docs: DataFrame, sizes: tuple[int, ...], parts: bytes | None = None, heavy: np.ndarray | None = None) -> DataFrame:
+    """(branch, lang, phrase, n): phrases of the given numbers of words, each counted once or a few times per task.
 
     ``docs``: lang and text without nulls. ``parts``: bitmap of the frequent
     words (for pairs) or pairs (for longer phrases); others are not counted.
+    Phrases that begin with the same part have one ``branch``, but those of
+    the ``heavy`` parts, given by their hashes, have each their own.
     """
     shared = docs.sparkSession.sparkContext.broadcast(parts)
     longest, part = max(sizes), min(2, min(sizes) - 1)
@@ -173,6 +197,7 @@ def phrase_runs(docs: DataFrame, sizes: tuple[int, ...], parts: bytes | None = N
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = None if shared.value is None else np.frombuffer(shared.value, np.uint8)
         ids: dict[tuple[str, str], int] = {}
+        hashes: list[np.ndarray] = []  # of the words, in the order of their ids
         trie = PhraseTrie()
         for words, begin in blocks(batches):
             kind, piece = words.kind, words.piece
@@ -194,39 +219,46 @@ def phrase_runs(docs: DataFrame, sizes: tuple[int, ...], parts: bytes | None = N
                     key = key << 32 | kind[at + k]
                 _, first, counts = np.unique(key, return_index=True, return_counts=True)
                 phrases = kind[at[first][:, None] + np.arange(size)]
-                for u in (new := np.unique(phrases))[number[new] < 0].tolist():
-                    number[u] = ids.setdefault((words.langs[u], words.names[u]), len(ids))
+                new = np.unique(phrases)
+                new, before = new[number[new] < 0], len(ids)
+                number[new] = [ids.setdefault((words.langs[u], words.names[u]), len(ids)) for u in new.tolist()]
+                hashes.append(words.hashes[new[number[new] >= before]])
                 trie.add(number[phrases], counts)
                 if trie.size > MOST:
-                    yield from write(trie, ids)
+                    yield from write(trie, ids, np.concatenate(hashes))
                     number[:], trie = -1, PhraseTrie()
                     ids.clear()
-        yield from write(trie, ids)
+                    hashes.clear()
+        if trie.size:
+            yield from write(trie, ids, np.concatenate(hashes))
 
-    def write(trie: PhraseTrie, ids: dict[tuple[str, str], int]) -> Iterator[pa.RecordBatch]:
+    def write(trie: PhraseTrie, ids: dict[tuple[str, str], int], hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
         place = np.empty(len(ids), np.int64)
         place[sorted(range(len(ids)), key=[*ids].__getitem__)] = np.arange(len(ids))
         langs, names = (pa.array([x[k] for x in ids], pa.string()) for k in (0, 1))
         for phrases, counts in trie.phrases():
             order = np.lexsort(place[phrases].T[::-1])
+            words = [hashes[c] for c in phrases.T]
+            branch = join_hashes(words[:max(1, part)])
+            if heavy is not None:
+                branch = np.where(np.isin(branch, heavy), join_hashes(words), branch)
+            branch = (branch >> np.uint64(33)).astype(np.int32)
             for a in range(0, len(order), 1 << 16):
                 rows = phrases[order[a:a + (1 << 16)]]
                 text = pc.binary_join_element_wise(*(names.take(pa.array(c)) for c in rows.T), " ")
                 yield pa.RecordBatch.from_arrays(
-                    [langs.take(pa.array(rows[:, 0])), text, pa.array(np.full(len(rows), rows.shape[1], np.int32)),
-                     pa.array(counts[order[a:a + (1 << 16)]])], ["lang", "phrase", "size", "n"])
+                    [pa.array(branch[order[a:a + (1 << 16)]]), langs.take(pa.array(rows[:, 0])), text,
+                     pa.array(counts[order[a:a + (1 << 16)]])], ["branch", "lang", "phrase", "n"])
 
-    return docs.select("lang", "text").mapInArrow(run, "lang string, phrase string, size int, n long")
+    return docs.select("lang", "text").mapInArrow(run, "branch int, lang string, phrase string, n long")
 
 
 def part_bitmap(parts: DataFrame, size: int) -> bytes:
     """A bitmap of the hashes of all words (``size`` 1) or pairs (2) in ``parts``: lang, phrase."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch.column("phrase"))
-            if len(data):
-                words = Words(data, offsets[:-1], batch.column("lang").to_pylist(), True)
-                yield pa.RecordBatch.from_arrays([pa.array((words.part_hashes(size)[::size] % np.uint64(BITS)).astype(np.int64))], ["bit"])
+            found = phrase_hashes([*zip(*(batch.column(c).to_pylist() for c in ("lang", "phrase")))], size)
+            yield pa.RecordBatch.from_arrays([pa.array((found % np.uint64(BITS)).astype(np.int64))], ["bit"])
 
     # Spark joins the bits of a bucket in 4,096 bytes, so no more than BITS reach the driver.
     rows = (parts.select("lang", "phrase").mapInArrow(run, "bit long")
@@ -237,19 +269,17 @@ def part_bitmap(parts: DataFrame, size: int) -> bytes:
     return bytes(out)
 
 
-def merge_runs(runs: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
-    """(lang, phrase, size, n): the runs of all tasks added up, where phrases with the same first words meet.
+def merge_runs(runs: DataFrame) -> DataFrame:
+    """(lang, phrase, n): the runs of all tasks added up, where phrases of one branch meet."""
+    return runs.repartition("branch").groupBy("branch", "lang", "phrase").agg(F.sum("n").alias("n")).drop("branch")
 
-    ``heavy``: (lang, phrase) of first words that too many phrases share;
-    these phrases are spread one by one.
-    """
-    first = F.expr("substring_index(phrase, ' ', least(2, greatest(1, size - 1)))")
-    runs = runs.withColumn("branch", first)
-    if heavy is not None:
-        names = [F.struct(F.lit(r.lang).alias("lang"), F.lit(r.phrase).alias("branch")) for r in heavy.collect()]
-        if names:
-            runs = runs.withColumn("branch", F.when(F.struct("lang", "branch").isin(names), F.col("phrase")).otherwise(first))
-    return runs.repartition("lang", "branch").groupBy("lang", "branch", "phrase", "size").agg(F.sum("n").alias("n")).drop("branch")
+
+def phrase_hashes(phrases: list[tuple[str, str]], size: int) -> np.ndarray:
+    """The hashes of some (lang, phrase) of ``size`` words."""
+    if not phrases:
+        return np.zeros(0, np.uint64)
+    data, offsets = utf8(pa.array([p for _, p in phrases], pa.string()))
+    return Words(data, offsets[:-1], [lang for lang, _ in phrases], True).part_hashes(size)[::size]
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
@@ -258,11 +288,11 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFra
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     found = [words.where(F.col("n") >= least)]
     for sizes in [(2,), tuple(range(3, longest + 1))][:max(0, longest - 1)]:
-        parts = found[-1]
-        all_parts = parts.agg(F.sum("n")).first()[0] or 0
-        runs = phrase_runs(docs, sizes, part_bitmap(parts, min(2, sizes[0] - 1)))
-        merged = merge_runs(runs, parts.where(F.col("n") * SHARE > all_parts))  # these are fewer than SHARE
-        found.append(stored(merged.where(F.col("n") >= least), "phrases"))
+        parts, size = found[-1], sizes[0] - 1
+        total = parts.agg(F.sum("n")).first()[0] or 0
+        heavy = parts.where(F.col("n") * SHARE > total).select("lang", "phrase").collect()  # fewer than SHARE
+        runs = phrase_runs(docs, sizes, part_bitmap(parts, size), phrase_hashes([*map(tuple, heavy)], size))
+        found.append(stored(merge_runs(runs).where(F.col("n") >= least), "phrases"))
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)
@@ -286,6 +316,7 @@ def mine_collocations(docs: DataFrame, least: int = 100, longest: int = 5, top:
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     known, totals = frequent_phrases(docs, least, longest)
+    known = known.withColumn("size", F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) + 1)
     phrases = known.where("size > 1")
 
     def part(name: str, count: str) -> DataFrame:
