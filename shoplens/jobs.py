@@ -293,6 +293,10 @@ def viewers_by_locale(spark: SparkSession, table_dir: str) -> DataFrame:
     return engagement.viewers_by_locale(t.events, t.users)
 
 
+def own_calendar_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    return funnels.own_calendar_report(_t(spark, table_dir).events)
+
+
 def segmented_viewer_report(spark: SparkSession, table_dir: str) -> DataFrame:
     t = _t(spark, table_dir)
     return engagement.segmented_viewer_report(t.events, t.users)

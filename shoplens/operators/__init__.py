@@ -15,6 +15,7 @@ from shoplens.operators.ordered import ordered_scan
 from shoplens.operators.ranking import latest_per_key, top_k_per_group
 from shoplens.operators.timed import timed_steps, timed_success
 from shoplens.operators.trailing import trailing_distinct
+from shoplens.operators.windows import sum_over_windows
 
 __all__ = [
     "asof_lookup",
@@ -23,6 +24,7 @@ __all__ = [
     "event_calendar",
     "latest_per_key",
     "ordered_scan",
+    "sum_over_windows",
     "timed_steps",
     "timed_success",
     "top_k_per_group",

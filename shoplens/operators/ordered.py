@@ -8,6 +8,11 @@ row count, first row, last row, last non-null value -- is then scanned per
 key in bucket order, which is cheap because a key has at most one summary row
 per bucket. Joining the summaries back supplies each bucket with what came
 before it. The result is exactly what a single ordered scan per key gives.
+
+The input is read and shuffled once: rows and summaries come from the same
+exchange. Spark shares it only if both sides ask for the same columns, so a row
+travels as one struct that is taken apart behind the exchange. Select the
+columns that you need before the scan, not after it.
 """
 
 from __future__ import annotations
@@ -40,69 +45,51 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     carry:  ``{output: column}`` -- the last non-NULL value of the column
             among strictly earlier rows.
     """
-    prev = dict(prev or {})
-    nxt = dict(next or {})
-    carry = dict(carry or {})
-    keys = list(keys)
-    order = list(order)
-    pk = keys + [_B]
+    prev, nxt, carry = dict(prev or {}), dict(next or {}), dict(carry or {})
+    row = F.col("__os_row")
 
-    d = df.withColumn(_B, bucket)
-    w_in = Window.partitionBy(*pk).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    ordkey = F.struct(*[F.col(c) for c in order])
+    def picked(columns: Mapping[str, str]) -> Column:
+        return F.struct(*[row[c].alias(o) for o, c in columns.items()])
 
-    inner: dict[str, Column] = {}
-    if seq:
-        inner["__os_rn"] = F.row_number().over(w_in)
-    if prev:
-        inner["__os_prev_in"] = F.lag(F.struct(*[F.col(c).alias(o) for o, c in prev.items()])).over(w_in)
-    if nxt:
-        inner["__os_next_in"] = F.lead(F.struct(*[F.col(c).alias(o) for o, c in nxt.items()])).over(w_in)
+    pk = [f"__os_key{i}" for i in range(len(keys))]
+    d = df.select(*[F.col(k).alias(o) for o, k in zip(pk, keys)], bucket.alias(_B),
+                  F.struct(*[F.col(c) for c in df.columns]).alias("__os_row"))
+    for c in (*pk, _B):
+        d = d.where(F.col(c).isNotNull())  # the join below asks for it, but would push the filter down one side only
+    # Always true, but Spark can't tell, so it takes whole rows from the exchange on both sides.
+    d = d.repartition(*pk, _B).withColumn("__os_row", F.when(F.spark_partition_id() >= 0, row))
+    w_in = Window.partitionBy(*pk, _B).orderBy(*[row[c].asc_nulls_first() for c in order])
     before = w_in.rowsBetween(Window.unboundedPreceding, -1)
-    for o, c in carry.items():
-        inner[f"__os_carry_in_{o}"] = F.last(F.col(c), ignorenulls=True).over(before)
-    d = d.withColumns(inner)
-
-    # One summary row per (key, bucket).
-    aggs: list[Column] = [F.count(F.lit(1)).alias("__os_n")]
-    if prev:
-        aggs.append(F.max_by(F.struct(*[F.col(c).alias(o) for o, c in prev.items()]), ordkey)
-                    .alias("__os_last_row"))
-    if nxt:
-        aggs.append(F.min_by(F.struct(*[F.col(c).alias(o) for o, c in nxt.items()]), ordkey)
-                    .alias("__os_first_row"))
-    for o, c in carry.items():
-        aggs.append(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordkey))
-                    .alias(f"__os_last_nn_{o}"))
-    summary = d.groupBy(*pk).agg(*aggs)
+    ordkey = F.struct(*[row[c] for c in order])
 
-    w_b = Window.partitionBy(*keys).orderBy(_B)
+    # Within a bucket, then of the whole bucket, then what the buckets before or after it hand over.
+    inner: dict[str, Column] = {}
+    whole: dict[str, Column] = {"__os_n": F.count(row)}
+    w_b = Window.partitionBy(*pk).orderBy(_B)
     w_b_before = w_b.rowsBetween(Window.unboundedPreceding, -1)
     handoff: dict[str, Column] = {}
-    if seq:
-        handoff["__os_offset"] = F.coalesce(F.sum("__os_n").over(w_b_before), F.lit(0))
-    if prev:
-        handoff["__os_prev_b"] = F.lag("__os_last_row").over(w_b)
-    if nxt:
-        handoff["__os_next_b"] = F.lead("__os_first_row").over(w_b)
-    for o in carry:
-        handoff[f"__os_carry_b_{o}"] = F.last(f"__os_last_nn_{o}", ignorenulls=True).over(w_b_before)
-    summary = summary.select(*pk, *[v.alias(k) for k, v in handoff.items()])
-
-    out = d.join(summary, on=pk, how="inner")
     final: dict[str, Column] = {}
     if seq:
+        inner["__os_rn"] = F.row_number().over(w_in)
+        handoff["__os_offset"] = F.coalesce(F.sum("__os_n").over(w_b_before), F.lit(0))
         final[seq] = (F.col("__os_offset") + F.col("__os_rn")).cast("long")
     if prev:
-        p = F.coalesce(F.col("__os_prev_in"), F.col("__os_prev_b"))
-        for o in prev:
-            final[o] = p.getField(o)
+        inner["__os_prev_in"] = F.lag(picked(prev)).over(w_in)
+        whole["__os_last"] = F.max_by(picked(prev), ordkey)
+        handoff["__os_prev_b"] = F.lag("__os_last").over(w_b)
+        final |= {o: F.coalesce("__os_prev_in", "__os_prev_b")[o] for o in prev}
     if nxt:
-        n = F.coalesce(F.col("__os_next_in"), F.col("__os_next_b"))
-        for o in nxt:
-            final[o] = n.getField(o)
-    for o in carry:
-        final[o] = F.coalesce(F.col(f"__os_carry_in_{o}"), F.col(f"__os_carry_b_{o}"))
-    out = out.withColumns(final)
-    helper = [c for c in out.columns if c.startswith("__os_")]
-    return out.drop(*helper)
+        inner["__os_next_in"] = F.lead(picked(nxt)).over(w_in)
+        whole["__os_first"] = F.min_by(picked(nxt), ordkey)
+        handoff["__os_next_b"] = F.lead("__os_first").over(w_b)
+        final |= {o: F.coalesce("__os_next_in", "__os_next_b")[o] for o in nxt}
+    for o, c in carry.items():
+        inner[f"__os_carry_in_{o}"] = F.last(row[c], ignorenulls=True).over(before)
+        whole[f"__os_last_{o}"] = F.max_by(row[c], F.when(row[c].isNotNull(), ordkey))
+        handoff[f"__os_carry_b_{o}"] = F.last(f"__os_last_{o}", ignorenulls=True).over(w_b_before)
+        final[o] = F.coalesce(f"__os_carry_in_{o}", f"__os_carry_b_{o}")
+
+    summary = d.groupBy(*pk, _B).agg(*[v.alias(k) for k, v in whole.items()])
+    summary = summary.select(*pk, _B, *[v.alias(k) for k, v in handoff.items()])
+    both = d.withColumns(inner).join(summary, [*pk, _B])
+    return both.select(*[row[c].alias(c) for c in df.columns if c not in final], *[v.alias(k) for k, v in final.items()])

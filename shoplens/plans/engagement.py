@@ -10,6 +10,7 @@ from shoplens.functions.numbers import rounded_ratio
 from shoplens.functions.text import STAFF_DOMAIN, clean_name, is_customer_address, is_suffix_customer_address
 from shoplens.operators.calendar import event_calendar
 from shoplens.operators.trailing import covered_days, trailing_distinct
+from shoplens.operators.windows import sum_over_windows
 from shoplens.plans.common import distinct_events, named
 
 
@@ -49,14 +50,18 @@ def distinct_viewers(events: DataFrame) -> DataFrame:
     return named(events, "view_item").agg(F.countDistinct("user_id").alias("user_view_item"))
 
 
-def rolling_distinct_viewers(events: DataFrame, days: int = 7,
-                             out: str = "total_user_view_item") -> DataFrame:
+def rolling_distinct_viewers(events: DataFrame, days: int = 7, out: str = "total_user_view_item",
+                             calendar: DataFrame | None = None) -> DataFrame:
     """Distinct viewers over the trailing ``days`` for each calendar day of the log.
 
     Report days are the log's calendar days whose window holds a view;
-    windows with only anonymous views report 0.
+    windows with only anonymous views report 0. A ``calendar`` of windows
+    (``ds``, ``day_before``) takes the place of these days, and adds its
+    ``day_before`` to the rows: views dated after it and up to ``ds`` count.
     """
     vd = view_days(events)
+    if calendar is not None:
+        return sum_over_windows(calendar, vd, vd.select("d").distinct(), entity="user_id", sums=(), out=out)
     cal = event_calendar(events, "event_time").select("ds")
     counts = trailing_distinct(vd.where(F.col("user_id").isNotNull()), entity="user_id",
                                day="d", days=days, out=out)
@@ -65,9 +70,9 @@ def rolling_distinct_viewers(events: DataFrame, days: int = 7,
             .select("ds", F.coalesce(F.col(out), F.lit(0)).cast("long").alias(out)))
 
 
-def monthly_distinct_viewers(events: DataFrame) -> DataFrame:
-    """Distinct viewers over the trailing 30 days for each calendar day."""
-    return rolling_distinct_viewers(events, days=30)
+def monthly_distinct_viewers(events: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """Distinct viewers over the trailing 30 days for each calendar day, or over the windows of a ``calendar``."""
+    return rolling_distinct_viewers(events, days=30, calendar=calendar)
 
 
 def viewers_by_locale(events: DataFrame, users: DataFrame, days: int = 7) -> DataFrame:

@@ -3,16 +3,20 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoplens import jobs
 from shoplens.operators import (
     asof_lookup,
     connected_components,
     ordered_scan,
+    sum_over_windows,
     timed_success,
     trailing_distinct,
 )
+from shoplens.plans import engagement, funnels
 
 T0 = dt.datetime(2024, 12, 30, 22, 0, 0)
 
@@ -38,6 +42,21 @@ def test_ordered_scan_matches_plain_window(spark):
     assert sorted(got.select("id", "seq", "p", "n", "c").collect()) == sorted(want.collect())
 
 
+@pytest.mark.parametrize("job, scans", [("session_timeline", 1), ("event_transition_counts", 1), ("login_success_by_week", 1),
+                                        ("field_change_audit", 1), ("availability_at_order", 3)])
+def test_ordered_scans_read_their_input_once(spark, sf001, job, scans):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as large tables meet
+    try:
+        df = getattr(jobs, job)(spark, sf001)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("FileScan parquet") == scans
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_asof_lookup_edges(spark):
     # Availability becomes 'available' on d2, 'out_of_stock' on d4 and NULL on d6;
     # orders on d1, d2, d5 and d7 at midnight. Item 2 has two changes at one instant.
@@ -91,3 +110,32 @@ def test_connected_components_chains(spark):
     nodes = spark.createDataFrame([(n,) for n in (1, 2, 3, 4, 5, 7, 9)], "node long")
     got = dict(connected_components(nodes, edges).collect())
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 7: 7, 9: 7}
+
+
+def test_sums_over_any_windows_match_brute_force(spark):
+    rng = random.Random(11)
+    day = lambda k: dt.date(2024, 3, 1) + dt.timedelta(days=k)
+    visits = [(rng.choice([None, 1, 2, 3, 4, 5]), rng.choice([0, 1, 2, 5, 6, 9, 20, 21, 40])) for _ in range(60)]
+    daily = {d: d * 3 if d % 2 else None for _, d in visits}
+    # Overlapping, nested, repeated, empty, backward and endless windows, and gaps between them.
+    windows = [(day(b), day(a)) for a, b in [(-1, 0), (0, 5), (0, 5), (0, 9), (4, 9), (5, 5), (9, 2), (10, 19), (21, 39), (2, 40)]]
+    windows += [(day(rng.randint(-5, 45)), day(rng.randint(-5, 45))) for _ in range(40)] + [(dt.date(9000, 1, 1), dt.date(1900, 1, 1))]
+    got = sum_over_windows(spark.createDataFrame(windows, "ds date, day_before date"),
+                           spark.createDataFrame([(u, day(d)) for u, d in visits], "u int, d date"),
+                           spark.createDataFrame([(day(d), x) for d, x in daily.items()], "d date, x int"), entity="u", sums=["x"], out="n")
+    want = set()
+    for ds, before in windows:
+        inside = [(u, d) for u, d in visits if before < day(d) <= ds]
+        if inside:
+            want.add((ds, before, len({u for u, _ in inside} - {None}), sum(daily[d] or 0 for d in {d for _, d in inside})))
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_trailing_reports_take_a_calendar(spark, sf001):
+    events = spark.read.parquet(f"{sf001}/web_events.parquet")
+    trailing = {r.ds: r.total_user_view_item for r in engagement.rolling_distinct_viewers(events).collect()}
+    weeks = engagement.event_calendar(events, "event_time").select("ds", F.col("day_ago_7").alias("day_before"))
+    own = {r.ds: r.total_user_view_item for r in engagement.rolling_distinct_viewers(events, calendar=weeks).collect()}
+    assert own == trailing
+    mean = {r.report_date: r[1] for r in funnels.view_to_cart_rolling(events).collect()}
+    assert {r.ds: r.avg_view_to_cart_pct for r in funnels.view_to_cart_rolling(events, calendar=weeks).collect()} == mean
