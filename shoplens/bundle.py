@@ -34,7 +34,8 @@ REPORTS = (
     "category_funnel_daily", "session_exit_items", "hourly_traffic_profile", "price_band_conversion",
     "first_view_to_order_days", "order_volume_forecast", "return_propensity_model", "purchase_propensity_model",
     "arrival_lateness_profile", "attribute_orders_to_sessions", "bought_together_items", "out_of_stock_demand",
-    "segmented_viewer_report", "view_to_cart_by_user",
+    "segmented_viewer_report", "view_to_cart_by_user", "own_calendar_report", "item_versions",
+    "merge_duplicate_accounts", "customer_event_table", "recommend_items",
 )
 
 

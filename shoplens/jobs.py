@@ -28,6 +28,7 @@ from shoplens.plans import (
     reporting,
     retention,
 )
+from shoplens.sources.snapshots import write_version
 from shoplens.sources.tables import ShopTables, table_path
 from shoplens.workspace import job_dir, shared_dir
 
@@ -148,8 +149,8 @@ def monthly_order_cohorts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def denormalize_line_items(spark: SparkSession, table_dir: str) -> DataFrame:
     t = _t(spark, table_dir)
-    target = job_dir(spark, "denormalized_line_items", table_dir)
-    return reporting.denormalize_line_items(spark, t.lines, t.items, target)
+    target = job_dir(spark, "denormalized_line_items", t.source)
+    return reporting.denormalize_line_items(t.lines, t.items, target)
 
 
 def load_shop_tables(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -175,19 +176,19 @@ def out_of_stock_demand(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def item_versions(spark: SparkSession, table_dir: str) -> DataFrame:
     t = _t(spark, table_dir)
-    return reporting.stored_table(dimensions.item_versions(t.items, t.history), job_dir(spark, "item_versions", table_dir))
+    return write_version(dimensions.item_versions(t.items, t.history), job_dir(spark, "item_versions", t.source))
 
 
 def merge_duplicate_accounts(spark: SparkSession, table_dir: str) -> DataFrame:
     t = _t(spark, table_dir)
-    accounts = reporting.stored_table(dimensions.account_customers(t.users), job_dir(spark, "account_customers", table_dir))
+    accounts = write_version(dimensions.account_customers(t.users), job_dir(spark, "account_customers", t.source))
     return dimensions.merge_duplicate_accounts(accounts, t.users, t.purchases, t.lines)
 
 
 def customer_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
     t = _t(spark, table_dir)
-    return reporting.stored_table(dimensions.customer_events(t.events, t.users),
-                                  job_dir(spark, "customer_events", table_dir), partition="event_date")
+    return write_version(dimensions.customer_events(t.events, t.users),
+                                  job_dir(spark, "customer_events", t.source), partition="event_date")
 
 
 # Event log -----------------------------------------------------------------
@@ -444,7 +445,7 @@ def item_price_elasticity(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def current_item_state(spark: SparkSession, table_dir: str) -> DataFrame:
     t = _t(spark, table_dir)
-    return history.current_item_state(t.items, t.history)
+    return write_version(history.current_item_state(t.items, t.history), job_dir(spark, "current_items", t.source))
 
 
 def staff_edit_activity(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -556,10 +557,10 @@ def recommend_items(spark: SparkSession, table_dir: str) -> DataFrame:
     """Ten new items per buyer; how many were bought in the held-out orders is stored beside them, in ``hits``."""
     from shoplens.models import recommend
     t = _t(spark, table_dir)
-    folder = job_dir(spark, "recommended_items", table_dir)
+    folder = job_dir(spark, "recommended_items", t.source)
     earlier, held_out = recommend.split_orders(t.purchases, t.lines)
-    listed = reporting.stored_table(recommend.recommend_items(earlier, t.items), f"{folder}/items")
+    listed = write_version(recommend.recommend_items(earlier, t.items), f"{folder}/items")
     popular = recommend.popular_items(earlier, t.items)
-    reporting.stored_table(recommend.count_hits(listed, held_out, "score").unionByName(
+    write_version(recommend.count_hits(listed, held_out, "score").unionByName(
         recommend.count_hits(popular, held_out, "popularity")), f"{folder}/hits")
     return listed

@@ -39,6 +39,11 @@ class ShopTables:
         self.start = start
         self.end = end
 
+    @property
+    def source(self) -> str:
+        """A name for these tables, which tells date ranges apart."""
+        return f"{self.table_dir}?{self.start or ''}..{self.end or ''}" if self.start or self.end else self.table_dir
+
     def in_range(self, df: DataFrame, ts: str, since_start: bool = True) -> DataFrame:
         """Rows of ``df`` whose time ``ts`` is in the date range; also earlier ones without ``since_start``."""
         d = F.to_date(F.col(ts))

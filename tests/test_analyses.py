@@ -118,10 +118,14 @@ def test_login_funnel_parts_sum_to_total(spark, data_root):
 def test_denormalized_lines_are_a_stored_snapshot(spark, odd):
     t = ShopTables(spark, odd)
     target = os.path.join(tempfile.mkdtemp(prefix="denorm-"), "lines")
-    got = reporting.denormalize_line_items(spark, t.lines, t.items, target)
+    got = reporting.denormalize_line_items(t.lines, t.items, target)
     assert got.count() == t.lines.dropDuplicates(["id"]).join(t.items.select(F.col("id").alias("item_id")),
                                                                "item_id").count()
     assert set(got.columns) == {"id", "order_id", "item_id", "price", "display_name", "category"}
+    # A rerun over a changed catalogue leaves the rows of the earlier result alone.
+    before = got.count()
+    assert reporting.denormalize_line_items(t.lines, t.items.where("id % 2 = 0"), target).count() < before
+    assert got.count() == before
 
 
 def test_loading_twice_gives_same_report(spark, odd):

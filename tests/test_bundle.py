@@ -27,6 +27,14 @@ def test_reports_of_a_month_equal_the_month_of_full_reports(spark, sf001, tmp_pa
     assert part.exceptAll(changes).count() == changes.exceptAll(part).count() == 0
 
 
+def test_stored_tables_can_be_reports_of_a_date_range(spark, data_root, tmp_path):
+    names = ("item_versions", "merge_duplicate_accounts", "customer_event_table", "current_item_state")
+    out = bundle.write_shop_reports(spark, os.path.join(data_root, "odd"), str(tmp_path), "2024-09-01", "2024-09-30", names).collect()
+    assert [r.report for r in out] == list(names) and all(r.rows > 0 for r in out)
+    days = spark.read.parquet(str(tmp_path / "customer_event_table")).agg(F.min("event_date"), F.max("event_date")).first()
+    assert "2024-09-01" <= str(days[0]) <= str(days[1]) <= "2024-09-30"
+
+
 def test_bundle_names_every_batch_analysis_once():
     assert len({*bundle.REPORTS}) == len(bundle.REPORTS)
     assert all(callable(getattr(jobs, name)) for name in bundle.REPORTS)

@@ -11,12 +11,14 @@ from shoplens import jobs
 from shoplens.operators import (
     asof_lookup,
     connected_components,
+    latest_per_key,
     ordered_scan,
     sum_over_windows,
     timed_success,
     trailing_distinct,
 )
-from shoplens.plans import engagement, funnels
+from shoplens.plans import engagement, funnels, history
+from shoplens.sources.tables import ShopTables
 
 T0 = dt.datetime(2024, 12, 30, 22, 0, 0)
 
@@ -139,3 +141,24 @@ def test_trailing_reports_take_a_calendar(spark, sf001):
     assert own == trailing
     mean = {r.report_date: r[1] for r in funnels.view_to_cart_rolling(events).collect()}
     assert {r.ds: r.avg_view_to_cart_pct for r in funnels.view_to_cart_rolling(events, calendar=weeks).collect()} == mean
+
+
+def test_latest_per_key_of_ties_and_nulls(spark):
+    rows = [(1, ts(0), "a"), (1, ts(5), None), (1, ts(5), "b"), (2, ts(1), "z"), (2, ts(9), None), (None, ts(3), "n"), (3, None, "x"),
+            (3, ts(0), "y")]
+    df = spark.createDataFrame(rows, "k int, t timestamp_ntz, v string")
+    got = latest_per_key(df, ["k"], ["t", "v"], ["v", "t"])
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(1, "b", ts(5)), (2, None, ts(9)), (None, "n", ts(3)), (3, "y", ts(0))], key=str)
+
+
+def test_latest_change_before_each_order_equals_the_lookup(spark, sf001):
+    """Pairs every ordered item with all earlier changes, which only a small table allows."""
+    t = ShopTables(spark, sf001)
+    orders = history.ordered_items(t.purchases, t.lines)
+    changes = t.history.where("field_name = 'availability'").select(F.col("record_id").alias("item_id"), "changed_timestamp", "new_value")
+    known = orders.join(changes, "item_id").where("changed_timestamp <= order_created_at")
+    latest = latest_per_key(known, ["order_id", "item_id"], ["changed_timestamp", "new_value"], ["new_value"]).where("new_value is not null")
+    looked_up = jobs.availability_at_order(spark, sf001)
+    status = [c for c in looked_up.columns if "availab" in c][0]
+    looked_up = looked_up.where(F.col(status).isNotNull()).select("order_id", "item_id", status)
+    assert latest.exceptAll(looked_up).count() == looked_up.exceptAll(latest).count() == 0 < latest.count()

@@ -6,7 +6,7 @@ import pytest
 
 from shoplens import jobs
 from shoplens.plans import sql
-from shoplens.testing import compare, duckdb_rows
+from sql_comparison import compare, duckdb_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -95,3 +95,21 @@ def test_daily_metrics_rerun_is_stable(spark, feed):
     events = ShopTables(spark, feed).events.dropDuplicates(["id"])
     per_day = dict(events.groupBy(F.to_date("event_time")).count().collect())
     assert {r[0]: r[1] for r in first if r[1]} == per_day
+
+
+@pytest.mark.parametrize("stream, useless", [
+    (stateful.stream_login_funnel, "view_item"), (stateful.stream_user_sessions, None),
+    (reports.stream_event_counts_hourly, None), (reports.stream_item_views_sliding, None)])
+def test_streams_begin_with_a_file_without_anything_for_them(spark, tmp_path, stream, useless):
+    """Made-up events: first a file that the report has no use for, then one that it has."""
+    feed, at = str(tmp_path / "feed"), dt.datetime(2024, 3, 1, 10)
+
+    def deliver(*events):
+        rows = [(i, user, 5, name, at + dt.timedelta(minutes=i), item, at + dt.timedelta(minutes=i)) for i, user, name, item in events]
+        spark.createDataFrame(rows, WEB_EVENTS).coalesce(1).write.mode("append").parquet(feed)
+
+    deliver((1, None, useless, 3))
+    assert stream(spark, feed, str(tmp_path / "work")).count() == 0
+    deliver((2, 7, "login_start", None), (3, 7, "login_success", None), (4, 7, "view_item", 3))
+    got = stream(spark, feed, str(tmp_path / "work"))
+    assert rows(got) == rows(stream(spark, feed, str(tmp_path / "fresh"))) and got.count() > 0
