@@ -9,7 +9,9 @@ rank first, with a heap over linked bytes; each worker remembers them.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
+import secrets
 import unicodedata
 from collections.abc import Iterator
 
@@ -23,6 +25,8 @@ from shoplens.llm.windows import run_hashes, text_chunks, utf8
 LETTER, NUMBER, SPACE, OTHER, END = range(5)
 WHITE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+LONG = 256  # bytes; longer than any token, so such pre-tokens are never looked up in the vocabulary
+SECRET = secrets.token_bytes(16)
 KEEP = 2_000_000  # merged pre-tokens that a worker remembers at most
 
 
@@ -66,6 +70,19 @@ def split_starts(kinds: np.ndarray, points: np.ndarray) -> np.ndarray:
     return start
 
 
+def word_keys(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit key of every pre-token [begin, end).
+
+    Long ones with equal ``run_hashes`` can be made on purpose, so these get a
+    cryptographic hash under a key of this process.
+    """
+    keys = run_hashes(data, begin, end)
+    for i in np.flatnonzero(end - begin > LONG).tolist():
+        digest = hashlib.blake2b(data[begin[i]:end[i]].tobytes(), digest_size=8, key=SECRET)
+        keys[i] = int.from_bytes(digest.digest(), "little")
+    return keys
+
+
 class PerfectHash:
     """A minimal perfect hash of distinct 64-bit keys: every key has a slot of its own among ``len(keys)``."""
 
@@ -152,7 +169,7 @@ class Encoder:
         tokens = list(ranks)
         sizes = np.array([len(t) for t in tokens])
         ends = np.cumsum(sizes)
-        keys = run_hashes(np.frombuffer(b"".join(tokens), np.uint8), ends - sizes, ends)
+        keys = word_keys(np.frombuffer(b"".join(tokens), np.uint8), ends - sizes, ends)
         self.whole = PerfectHash(keys)
         self.ids = np.array([*ranks.values()], np.int32)
         self.kinds = character_kinds()
@@ -175,7 +192,7 @@ class Encoder:
         start[edge[:-1][edge[:-1] < len(start)]] = True
         begin = at[start]
         end = np.append(begin[1:], len(data))[:len(begin)]
-        keys = run_hashes(data, begin, end)
+        keys = word_keys(data, begin, end)
         token = self.whole.find(keys)
         miss = np.flatnonzero(token < 0)
         self._learn(data, keys[miss], begin[miss], end[miss])

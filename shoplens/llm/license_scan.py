@@ -84,10 +84,10 @@ def scan_licenses(files: DataFrame, templates: DataFrame, path: str = "path", te
                      "templates")
     telling = stored(vectors.where(~F.col("long") & (F.col("rest") >= (least - 1e-9) ** 2)).select("term").distinct(), "telling")
 
-    key = [F.xxhash64(*files.columns).alias("k1"), F.xxhash64(F.lit(1), *files.columns).alias("k2")]
+    key = [F.xxhash64(*files.columns).alias("__k1"), F.xxhash64(F.lit(1), *files.columns).alias("__k2")]
     whole = F.col(f"`{path}`").rlike(LICENCE_FILE)
     told = (files.select(*key, F.explode(_passages(F.col(f"`{text}`"))).alias("line"))
-            .select("k1", "k2", "line", F.lit(False).alias("entire"), F.explode(_terms(F.col("line"))).alias("term"))
+            .select("__k1", "__k2", "line", F.lit(False).alias("entire"), F.explode(_terms(F.col("line"))).alias("term"))
             .join(telling, "term", "left_semi").drop("term"))
     entire = files.where(whole & F.col(f"`{text}`").isNotNull()).select(*key, F.col(f"`{text}`").alias("line"), F.lit(True).alias("entire"))
     lines = stored(told.unionByName(entire).distinct().withColumn("id", F.xxhash64("line", "entire")), "lines")
@@ -101,12 +101,12 @@ def scan_licenses(files: DataFrame, templates: DataFrame, path: str = "path", te
 
     scored = alike(lines, vectors.where("not long")).unionByName(alike(lines.where("entire"), vectors.where("long")))
     best = scored.groupBy("id").agg(F.min(F.struct((-F.col("score")).alias("s"), "license")).alias("best"))
-    own = stored(lines.join(best, "id").groupBy("k1", "k2").agg(F.min("best").alias("best")), "own")
+    own = stored(lines.join(best, "id").groupBy("__k1", "__k2").agg(F.min("best").alias("best")), "own")
 
     slim = (files.select(*(F.col(f"`{c}`") for c in columns), *key, whole.alias("__whole"),
                          F.regexp_extract(F.concat(F.lit("/"), F.ltrim(F.col(f"`{path}`"), F.lit("/"))), "^(.*)/", 1).alias("__dir"))
-            .join(own, ["k1", "k2"], "left"))
-    slim = stored(slim.drop("k1", "k2"), "files")
+            .join(own, ["__k1", "__k2"], "left"))
+    slim = stored(slim.drop("__k1", "__k2"), "files")
     granted = slim.where("__whole").groupBy(F.col("__dir").alias("above")).agg(F.min("best").alias("given"))
     parts = F.split("__dir", "/")
     above = slim.select("__dir").where("__dir is not null").distinct().withColumn(

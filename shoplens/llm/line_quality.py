@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.windows import text_chunks, utf8, word_bounds
@@ -24,6 +24,7 @@ _CLASS = np.full(256, SYMBOL, np.uint8)
 _CLASS[65:91], _CLASS[97:123], _CLASS[48:58], _CLASS[128:] = UPPER, LOWER, DIGIT, LOWER
 _CLASS[[9, 10, 11, 12, 13, 32]] = OTHER
 OWN = 9  # features of a line itself
+CHAIN = 256  # lines that are learnt from as one sequence
 
 
 def line_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,30 +139,27 @@ class LineQuality:
         return docs.withColumn("__body", body).mapInArrow(run, f"{fields}, score double")
 
 
-def _features_of(lines: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = utf8(batch.column("text"))
-            rows = []
-            for a, b in zip(offsets[:-1], offsets[1:]):
-                own, _, _ = line_features(data[a:b], np.array([0, b - a]))
-                rows.append(own[:lines].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column("good")], ["lines", "good"])
-    return run
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, offsets = utf8(batch.column("text"))
+        rows = [line_features(data[a:b], np.array([0, b - a]))[0].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column("good")], ["lines", "good"])
 
 
-def fit_line_quality(texts: DataFrame, most: int = 4000, lines: int = 64, rounds: int = 200) -> LineQuality:
+def fit_line_quality(texts: DataFrame, most: int = 4000, lines: int = 200_000, rounds: int = 200) -> LineQuality:
     """Learn from ``texts`` (text, good: 1 or 0), where every line takes the label of its text.
 
-    Learns from at most ``most`` rows, those with the smallest hash of their
-    text, and from the first ``lines`` lines of each; so what reaches the
-    driver is bounded. Rows without a label are left out. Without any labelled
-    row every text scores 0.5.
+    Learns from whole texts: at most ``most`` rows, those with the smallest
+    hash of their text, as long as they have no more than ``lines`` lines
+    together; so what reaches the driver is bounded. Rows without a label are
+    left out. Without any labelled row every text scores 0.5.
     """
     texts = texts.where("good is not null").select(
         F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.col("good").cast("int").alias("good"))
-    sample = (texts.mapInArrow(_features_of(lines), "lines binary, good int")
-              .orderBy(F.xxhash64("lines"), "good").limit(most).toArrow())
+    chosen = (texts.mapInArrow(_features, "lines binary, good int").withColumn("size", F.octet_length("lines"))
+              .where(F.col("size") <= lines * OWN * 4).orderBy(F.xxhash64("lines"), "good").limit(most))
+    so_far = F.sum("size").over(Window.orderBy(F.xxhash64("lines"), "good").rowsBetween(Window.unboundedPreceding, 0))
+    sample = chosen.withColumn("so_far", so_far).where(F.col("so_far") <= lines * OWN * 4).toArrow()
     width = 3 * OWN + 1
     weights, step = np.zeros(width), np.zeros((2, 2))
     if not sample.num_rows:
@@ -171,6 +169,11 @@ def fit_line_quality(texts: DataFrame, most: int = 4000, lines: int = 64, rounds
     x = with_neighbours(np.concatenate(own), first).astype(np.float64)
     labels = sample.column("good").to_numpy()
     truth = np.repeat(labels, np.diff(first))
+    # A chain is at most CHAIN lines of a text, which keeps the number of steps small; neighbours' features are whole.
+    chains = -(-np.diff(first) // CHAIN)
+    labels = np.repeat(labels, chains)
+    nth = np.arange(len(labels)) - np.repeat(np.cumsum(chains) - chains, chains)
+    first = np.append(np.repeat(first[:-1], chains) + nth * CHAIN, first[-1])
     steps = np.zeros((2, 2))
     np.add.at(steps, (labels, labels), np.diff(first) - 1)
     # Adam on the mean log-likelihood with a small ridge.

@@ -303,16 +303,18 @@ def with_repeats(docs: DataFrame, kind: Kind, matcher: Callable, text: str = "te
 
     A row is known by a hash of all its columns, so equal texts with
     different ids stay apart and no copied text becomes a hot key. Equal rows
-    count as copies of each other. ``repeats`` is null where there are none.
+    count as copies of each other. ``repeats`` is null where there are none,
+    and replaces a column of that name.
     """
+    docs = docs.drop("repeats")
     columns = [F.col(f"`{c}`") for c in docs.columns]
     keyed = docs.withColumns({"__k1": F.xxhash64(*columns), "__k2": F.xxhash64(F.lit(1), *columns)})
     texts = keyed.select(F.col("__k1").alias("k1"), F.col("__k2").alias("k2"), F.lit(1).cast("long").alias("n"),
                          F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     spans = (_repeated(texts, kind, matcher, most, 0).groupBy("k1", "k2")
-             .agg(F.array_sort(F.collect_set(F.struct("a", "b"))).alias("repeats")))
-    return (keyed.join(spans, (F.col("__k1") == F.col("k1")) & (F.col("__k2") == F.col("k2")), "left")
-            .select(*columns, "repeats"))
+             .agg(F.array_sort(F.collect_set(F.struct("a", "b"))).alias("repeats"))
+             .withColumnsRenamed({"k1": "__k1", "k2": "__k2"}))
+    return keyed.join(spans, ["__k1", "__k2"], "left").select(*columns, "repeats")
 
 
 def covered(repeats, window: int) -> list[tuple[int, int]]:

@@ -96,3 +96,11 @@ def test_matchers_agree_with_counting(match):
             q[5][b:b + 12] == r[5][a:a + 12] for q in others for b in range(q[4])
             if match is match_by_automaton or b - q[3] == a - r[3]) > 1}
         assert {a for s in spans for a in range(*s)} == expected
+
+
+def test_extra_columns_may_have_any_name(spark):
+    """Passages made for the test, in tables whose columns are named like helper columns."""
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, i, i, i, text) for i in range(2)], "k1 long, k2 long, n long, repeats long, text string")
+    for cut in (remove_repeated_passages(docs), remove_repeated_bytes(docs, length=50)):
+        assert sorted((r.k1, r.k2) for r in cut.collect()) == [(0, 0), (1, 1)]

@@ -134,7 +134,7 @@ def test_licences_are_read_or_inherited(spark):
     notice = {r.license: r.text for r in notices(spark).collect()}
     files = [("a/LICENSE", notice["Apache-2.0"]), ("a/b/c/x.py", "code\n"), ("a/b/y.py", f"code\n{notice['GPL-3.0']}\nmore"),
              ("a/b/d/LICENSE.txt", notice["CC-BY-4.0"]), ("a/b/d/z.py", None), ("q/w.py", "unlicensed words"), (None, "text")]
-    out = scan_licenses(spark.createDataFrame(files, "path string, text string").selectExpr("*", "1 score"), notices(spark))
+    out = scan_licenses(spark.createDataFrame(files, "path string, text string").selectExpr("*", "1 score", "2 k1", "3 k2"), notices(spark))
     assert {r.path: (r.license, r.license_from) for r in out.collect()} == {
         "a/LICENSE": ("Apache-2.0", "file"), "a/b/c/x.py": ("Apache-2.0", "a"), "a/b/y.py": ("GPL-3.0", "file"),
         "a/b/d/LICENSE.txt": ("CC-BY-4.0", "file"), "a/b/d/z.py": ("CC-BY-4.0", "a/b/d"), "q/w.py": (None, None), None: (None, None)}
@@ -252,3 +252,21 @@ def test_losses_match_brute_force(spark, share):
         words = r.text.split()
         want = [loss(w, b, True) - loss(w, b, False) for b, w in zip([None, *words], words)]
         assert r.score == pytest.approx(np.mean(want), abs=1e-12)
+
+
+def test_long_words_with_equal_hashes_stay_apart(spark):
+    """Two words made so that a polynomial hash can't tell them apart."""
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    words = ["".join("ab"[b ^ flip] for b in bits) for flip in (0, 1)]
+    ranks = {bytes([i]): i for i in range(256)} | {b"ab": 256, b"ba": 257}
+    docs = spark.createDataFrame([(w,) for w in words], "text string").coalesce(1)
+    assert {bytes(r.decoded).decode() for r in byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).collect()} == {*words}
+
+
+def test_quality_is_learnt_from_whole_texts(spark):
+    """Texts made for the test that differ only after their first seventy lines."""
+    same = "A plain line of prose that any text may have.\n" * 70
+    rows = [(same + ("#### @@@@ 0000\n" * 400 if k % 2 else "The river runs by the old town, and boats pass.\n" * 400), 1 - k % 2)
+            for k in range(40)]
+    scored = fit_line_quality(spark.createDataFrame(rows, "text string, good int")).score(spark.createDataFrame(rows[:2], "text string, good int"))
+    assert {r.good: r.score > 0.5 for r in scored.collect()} == {1: True, 0: False}
