@@ -12,6 +12,7 @@ from shoplens import jobs
 from shoplens.models import recommend
 from shoplens.plans import demand, dimensions, engagement, event_log
 from shoplens.sources.schemas import SCHEMAS
+from shoplens.sources.snapshots import read_version
 from shoplens.sources.tables import ShopTables
 from shoplens.workspace import job_dir
 
@@ -115,7 +116,7 @@ def test_recommendations_are_new_items_and_no_worse_than_popular_ones(spark, sf0
 
 def test_hits_are_stored_beside_the_recommendations(spark, sf001):
     assert jobs.recommend_items(spark, sf001).columns == ["user_id", "rank", "item_id", "score"]
-    hits = spark.read.parquet(job_dir(spark, "recommended_items", sf001) + "/hits").collect()
+    hits = read_version(spark, job_dir(spark, "recommended_items", sf001) + "/hits").collect()
     assert {r.by for r in hits} == {"score", "popularity"} and all(0 < r.hits <= r.listed for r in hits)
 
 
