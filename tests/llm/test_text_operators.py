@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from shoplens.llm import byte_bpe, warc
+from shoplens.llm import byte_bpe, vector_join, warc
 from shoplens.llm.decontaminate import find_leaks, masks_for, without_leaks
 from shoplens.llm.entropy_difference import fit_models, score_entropy_difference
 from shoplens.llm.license_scan import notices, scan_licenses
@@ -96,6 +96,22 @@ def test_similar_vectors_match_brute_force(spark):
     assert got == {i: (sum(i in x for x in links), label[i]) for i in range(len(rows))}
 
 
+def test_similar_vectors_are_found_across_cells(spark, monkeypatch):
+    """So many cells that most hold few vectors: nearly all links are found, and none that isn't one."""
+    monkeypatch.setattr(vector_join, "CELL", 20)
+    vector_join.plan.cache_clear()
+    rnd = np.random.default_rng(5)
+    base = rnd.standard_normal((500, 32))
+    rows = np.concatenate([base, base[:300] + 0.45 * rnd.standard_normal((300, 32)), base[:1] + 0.1 * rnd.standard_normal((200, 32))])
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    want = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    got = np.array([r.n_links for r in link_similar_vectors(vectors).orderBy("vec_id").collect()])
+    vector_join.plan.cache_clear()
+    assert (got <= want).all() and got.sum() >= 0.97 * want.sum()
+    assert got[:800][want[:800] == 1].mean() >= 0.9
+
+
 def test_leaks_are_found_in_spite_of_replaced_words(spark):
     rnd = random.Random(5)
     items = [" ".join(prose(rnd, 20)) for _ in range(5)] + ["too short", None, ""]
