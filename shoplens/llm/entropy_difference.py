@@ -1,21 +1,26 @@
 """Score texts by cross-entropy difference: how much more a target domain's model expects them than a general one.
 
-Two bigram models are counted over the whole corpus, one from the texts of
-the target and one from all others. They are matched: one vocabulary, every
-word of the corpus, and one way of smoothing. A text's score is the mean, over
-its words, of target loss minus background loss; lower means closer to the
-target.
-
-Every pair of neighbouring words is counted exactly. The difference of losses
-is a sum of three parts: one of the word, one of the word before it, and one
-of the pair, which is 0 for pairs that the corpus doesn't hold. Parts of words
-and pairs with at least a millionth of the corpus are sent to every task;
-there are at most three million. All others stay in a table that grows with
-the corpus; texts are joined with it, and none of its keys is hot.
+Two bigram models are counted over a corpus, one from the texts of the target
+and one from all others. They are matched: one vocabulary, every word of the
+corpus, and one way of smoothing. A text's score is the mean, over its words,
+of target loss minus background loss; lower means closer to the target.
+
+Every pair of neighbouring words is counted exactly, and no table of pairs is
+ever stored. Texts are taken in batches. A batch sends each pair once to the
+bucket of its word, with the texts that hold it. A bucket sees all pairs of
+its words, so it can count them, work out their losses, and answer with sums
+per text; these are added up where the batch comes together again.
+
+No key is hot: words with at least a millionth of the corpus, a million at
+most, are counted beforehand, and their pairs are dealt by both words. A pair
+that is frequent within a batch goes to its bucket as one count, however many
+texts hold it, and is answered by its loss.
 """
 
 from __future__ import annotations
 
+import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,137 +34,215 @@ from shoplens.llm.windows import mix, run_hashes, text_chunks, utf8, word_bounds
 
 SMOOTH = 100.0  # words' worth of trust in single-word counts against pair counts
 UNSEEN = 0.5  # added to the count of every word
-ANY, START = 1, 2  # in place of a word's hash: any word, and the start of a text
-KEY = "(shiftleft(before, 1) | shiftrightunsigned(before, 63)) ^ word"  # as ``pair_keys``
-
-
-def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One hash for each pair of hashes."""
-    return (before << np.uint64(1) | before >> np.uint64(63)) ^ word
+START, END = 0, 1  # in place of the word before: the start of a text, and its end, which follows its last word
+OFTEN = 64  # a pair with so many places in a batch is sent as a count; fits a byte below it
+LOAD = 3_000_000  # words that a bucket is meant for
+BATCH = 4 << 20  # bytes of text in a batch
+REST, TARGET, NEITHER = 0, 1, 2  # what a text is counted for
+PARTS = "bucket int, batch binary, parts array<binary>"
+
+
+def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]:
+    """Bytes and offsets of at most 16,384 texts, and their rows."""
+    for whole in batches:
+        for first in range(0, len(whole), 1 << 14):
+            batch = whole.slice(first, 1 << 14)
+            data, offsets = utf8(batch.column("text"))
+            for a, b in text_chunks(offsets, BATCH):
+                yield data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], batch.slice(a, b - a)
 
 
-def word_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes (before, word) of all words as (any, word), then as (before, any), then as (before, word); words per text."""
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different words as ascending hashes, the place of each word among them, and words per text."""
     starts, ends, per_text = word_bounds(data, offsets)
-    words = run_hashes(data, starts, ends)
-    before = np.append(np.uint64(START), words[:-1])[:len(words)]
-    before[per_text[:-1][per_text[:-1] < len(words)]] = START
-    every = np.full(len(words), ANY, np.uint64)
-    return np.concatenate([every, before, before]), np.concatenate([words, every, words]), per_text
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = utf8(batch.column("text"))
-        target = batch.column("target").to_numpy(zero_copy_only=False).astype(np.int64)
-        for a, b in text_chunks(offsets, 4 << 20):
-            before, word, per_text = word_pairs(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-            of = np.tile(np.repeat(target[a:b], np.diff(per_text)), 3)
-            _, at, where = np.unique(pair_keys(before, word), return_index=True, return_inverse=True)
-            hits = np.bincount(where, of, len(at)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (before[at].view(np.int64), word[at].view(np.int64), hits,
-                                       np.bincount(where, minlength=len(at)) - hits)], ["before", "word", "target", "rest"])
+    words, places = np.unique(run_hashes(data, starts, ends), return_inverse=True)
+    return words, places, np.diff(per_text)
 
 
-@dataclass(frozen=True)
-class Frequent:
-    """Parts of the loss by sorted keys, the last of which stands for none. ``unseen``: that of a word outside the corpus."""
-
-    keys: np.ndarray
-    parts: np.ndarray
-    unseen: float
-
-    def losses(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per text, the summed difference of losses without rare parts, and the number of words; keys of rare parts, and of which text."""
-        before, word, per_text = word_pairs(data, offsets)
-        keys, sizes = pair_keys(before, word), np.diff(per_text)
-        of = np.tile(np.repeat(np.arange(len(sizes)), sizes), 3)
-        order = np.argsort(keys)
-        keys, of = keys[order], of[order]
-        at = np.searchsorted(self.keys, keys)
-        rare = self.keys[at] != keys
-        loss = np.bincount(of, np.where(rare, 0, self.parts[at]), len(sizes)) + self.unseen * sizes
-        by_text = np.argsort(of[rare], kind="stable")
-        return loss, sizes, keys[rare][by_text].view(np.int64), of[rare][by_text]
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per word, its places in texts of the rest and the target, and how many of them end a text; texts as a null word."""
+    for data, offsets, rows in _batches(batches):
+        words, places, sizes = _words(data, offsets)
+        role = rows.column("role").to_numpy()
+        count = lambda at, of: np.bincount(at * 3 + of, minlength=3 * len(words)).reshape(-1, 3)[:, :2]
+        full = np.flatnonzero(sizes)
+        table = np.hstack([count(places, np.repeat(role, sizes)), count(places[np.cumsum(sizes)[full] - 1], role[full])])
+        table = np.vstack([table, [*np.bincount(role[full], minlength=3)[:2], 0, 0]])
+        known = table.any(axis=1)
+        names = pa.array(np.append(words, np.uint64(0)).view(np.int64), mask=np.arange(len(table)) == len(words))
+        yield pa.RecordBatch.from_arrays([names.filter(pa.array(known)), *(pa.array(c) for c in table[known].T.astype(np.int64))],
+                                         ["word", "rest", "target", "rest_last", "target_last"])
 
 
 @dataclass(frozen=True)
-class BigramModels:
-    """Both models as parts of the difference of their losses: what every task gets, and the table (key, loss) of the rest."""
+class Corpus:
+    """Sums over a corpus. ``words``: frequent words, ascending; ``counts``: theirs as (rest, target, rest_last, target_last)."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    total: tuple[float, float]  # words of the rest and of the target, smoothed
+    texts: tuple[int, int]  # texts with words
+    buckets: int
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are frequent, and where those are."""
+        at = np.searchsorted(self.words, words)
+        at[at == len(self.words)] = 0
+        return (self.words[at] == words) if len(self.words) else np.zeros(len(words), bool), at
+
+
+def measure(texts: DataFrame, share: float) -> Corpus:
+    """Count the words of ``texts`` (text, role); those with at least ``share`` of the corpus reach the driver, 1 / share at most."""
+    names = ["rest", "target", "rest_last", "target_last"]
+    words = stored(texts.mapInArrow(_count_words, "word long, rest long, target long, rest_last long, target_last long")
+                   .groupBy("word").agg(*(F.sum(c).alias(c) for c in names)), "words")
+    here = F.col("word").isNotNull()
+    sums = words.agg(F.count("word"), *(F.coalesce(F.sum(F.when(some, F.col(c))), F.lit(0)) for some in (here, ~here)
+                                        for c in names[:2])).first()
+    size = sums[1] + sums[2]
+    often = words.where(here & (F.col("rest") + F.col("target") >= max(share * size, 1))).toArrow()
+    keys = often.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    counts = np.stack([often.column(c).to_numpy() for c in names], axis=1)[order]
+    more = UNSEEN * max(sums[0], 1)
+    return Corpus(keys[order], counts, (sums[1] + more, sums[2] + more), (sums[3], sums[4]), math.ceil((size + 1) / LOAD))
 
-    frequent: Frequent
-    rare: DataFrame
 
+def _deal(shared):
+    """A row for each bucket that a batch has pairs for, and one (bucket below 0) of what the batch keeps for the answers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        corpus: Corpus = shared.value
+        for data, offsets, rows in _batches(batches):
+            words, places, sizes = _words(data, offsets)
+            full = np.flatnonzero(sizes)
+            ends = np.cumsum(sizes)
+            before = np.append(START, places[:-1] + 2)[:len(places)]
+            before[(ends - sizes)[full]] = START
+            word, before = np.append(places, places[ends[full] - 1]), np.append(before, np.full(len(full), END))
+            text = np.append(np.repeat(np.arange(len(sizes)), sizes), full)
+            names = np.append(np.array([START, END], np.uint64), words >> np.uint64(16))
+            route = words[word]
+            split = corpus.find(words)[0][word]
+            route[split] += names[before[split]] * np.uint64(0xD6E8FEB86659FD93)
+            bucket = ((mix(route) >> np.uint64(33)) % np.uint64(corpus.buckets)).astype(np.int64)
+
+            key = (bucket * len(words) + word) * len(names) + before
+            order = np.argsort(key)
+            heads = np.flatnonzero(np.diff(key[order], prepend=-1))
+            first, text = order[heads], text[order].astype(np.uint16)
+            pair = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(order))))
+            role = rows.column("role").to_numpy()[text]
+            counts = np.bincount(pair * 3 + role, minlength=3 * len(heads)).reshape(-1, 3)
+            often = counts.sum(axis=1) >= OFTEN
+            kept = often[pair]
+            batch = hashlib.blake2b(data, digest_size=16, key=hashlib.blake2b(offsets.tobytes() + role.tobytes()).digest()).digest()
+            yield _rows([(-1 - int.from_bytes(batch[:3], "big"), batch, [
+                rows.column("of").to_numpy().tobytes(), rows.column("size").to_numpy().tobytes(), sizes.astype(np.int64).tobytes(),
+                counts[often].sum(axis=1).astype(np.int64).tobytes(), text[kept].tobytes()])])
+
+            word, before, bucket = word[first], names[before[first]], bucket[first]
+            edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+            places = np.append(heads, len(order))
+            out = []
+            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                few, many = ~often[a:b], often[a:b]
+                w = word[a:b][few]
+                new = np.flatnonzero(np.diff(w, prepend=-1))
+                at = slice(places[a], places[b])
+                out.append((int(bucket[a]), batch, [
+                    words[w[new]].tobytes(), np.diff(np.append(new, len(w))).astype(np.uint32).tobytes(),
+                    np.ascontiguousarray(before[a:b][few]).view(np.uint8).reshape(-1, 8)[:, :6].tobytes(),
+                    counts[a:b][few].astype(np.uint8).T.tobytes(), text[at][~kept[at]].tobytes(),
+                    words[word[a:b][many]].tobytes(), before[a:b][many].tobytes(), counts[a:b][many].astype(np.int64).tobytes()]))
+            for a in range(0, len(out), 512):
+                yield _rows(out[a:a + 512])
+    return run
 
-def fit_models(texts: DataFrame, share: float = 1e-6) -> BigramModels:
-    """Count both models over all ``texts`` (text, target: true for the target's; null is false).
 
-    Words and pairs that make up at least ``share`` of the corpus are
-    frequent; only they reach the driver, at most 3 / share of them.
-    """
-    texts = texts.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.coalesce("target", F.lit(False)).alias("target"))
-    counted = stored(texts.mapInArrow(_count_pairs, "before long, word long, target long, rest long")
-                     .groupBy("before", "word").agg(F.sum("target").alias("target"), F.sum("rest").alias("rest")), "counts")
-    words = counted.where(F.col("before") == ANY)
-    different, *sums = words.agg(F.count(F.lit(1)), *(F.coalesce(F.sum(c), F.lit(0)) for c in ("target", "rest"))).first()
-    target, rest = (n + UNSEEN * max(different, 1) for n in sums)
-    often = F.col("target") + F.col("rest") >= share * sum(sums)
-
-    key, ratio = F.expr(KEY).alias("key"), lambda a, b, more: F.log((F.col(a) + more) / (F.col(b) + more))
-    single = counted.where((F.col("before") == ANY) | (F.col("word") == ANY)).select(
-        key, often.alias("often"), F.when(F.col("before") == ANY, ratio("rest", "target", UNSEEN))
-        .otherwise(ratio("target", "rest", SMOOTH)).alias("loss"))
-    lift = lambda n, alone, total: F.log1p(F.col(n) * total / (SMOOTH * (F.col(alone) + UNSEEN)))
-    paired = lambda pairs: pairs.select(key, often.alias("often"), (
-        lift("rest", "word_rest", rest) - lift("target", "word_target", target)).alias("loss"))
-    alone = lambda some: words.where(some).select("word", F.col("target").alias("word_target"), F.col("rest").alias("word_rest"))
-    # A frequent word is in many pairs, so its counts go to the pairs; only pairs of rare words move.
-    pairs = counted.where((F.col("before") != ANY) & (F.col("word") != ANY)).join(F.broadcast(alone(often)), "word", "left")
-    near = single.unionByName(paired(pairs.where("word_rest is not null")))
-    far = paired(pairs.where("word_rest is null").drop("word_target", "word_rest").join(alone(~often), "word"))
-
-    table = near.where("often").select("key", "loss").toArrow()
-    keys = table.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    frequent = Frequent(np.append(keys[order], np.uint64(2 ** 64 - 1)), np.append(table.column("loss").to_numpy()[order], 0.0),
-                        float(np.log(target / rest)))
-    return BigramModels(frequent, near.where("not often").unionByName(far).select("key", "loss"))
+def _rows(rows: list[tuple[int, bytes, list[bytes]]]) -> pa.RecordBatch:
+    bucket, batch, parts = zip(*rows)
+    return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), pa.array(batch, pa.binary()), pa.array(parts, pa.list_(pa.binary()))],
+                                      ["bucket", "batch", "parts"])
+
+
+def _losses(corpus: Corpus, word: np.ndarray, before: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Differences of losses of pairs, from what batches counted of them; a pair may come from many batches."""
+    last = before == END
+    _, pair = np.unique(mix(word * np.uint64(0x9E3779B97F4A7C15) + before), return_inverse=True)
+    rest, target = (np.bincount(pair, counts[:, c])[pair] for c in (REST, TARGET))
+    words, at = np.unique(word, return_inverse=True)
+    alone = np.stack([np.bincount(at, counts[:, c] * some, len(words)) for some in (~last, last) for c in (REST, TARGET)], axis=1)
+    known, where = corpus.find(words)
+    alone[known] = corpus.counts[where[known]]
+    in_rest, in_target, rest_last, target_last = alone.T
+    context = np.log((in_target - target_last + SMOOTH) / (in_rest - rest_last + SMOOTH))
+    single = np.log((in_rest + UNSEEN) / (in_target + UNSEEN)) + context
+    lift = lambda n, of, total: np.log1p(n * total / (SMOOTH * (of[at] + UNSEEN)))
+    return np.where(last, -context[at], single[at] + lift(rest, in_rest, corpus.total[0]) - lift(target, in_target, corpus.total[1]))
+
+
+def _weigh(shared):
+    """Answers of a bucket: per batch, texts with the sums of their losses, and the losses of frequent pairs."""
+    def run(group: pa.Table) -> pa.Table:
+        if group.column("bucket")[0].as_py() < 0:
+            return group.select(["bucket", "batch", "parts"])
+        word, before, counts, texts, sizes = [], [], [], [], []
+        for parts in group.column("parts").to_pylist():
+            few = np.frombuffer(parts[3], np.uint8).reshape(3, -1).T
+            wide = np.zeros((len(few), 8), np.uint8)
+            wide[:, :6] = np.frombuffer(parts[2], np.uint8).reshape(-1, 6)
+            word += [np.repeat(np.frombuffer(parts[0], np.uint64), np.frombuffer(parts[1], np.uint32)), np.frombuffer(parts[5], np.uint64)]
+            before += [wide.view(np.uint64).ravel(), np.frombuffer(parts[6], np.uint64)]
+            counts += [few, np.frombuffer(parts[7], np.int64).reshape(-1, 3)]
+            texts.append(np.frombuffer(parts[4], np.uint16))
+            sizes.append((len(few), len(word[-1])))
+        loss = _losses(shared.value, np.concatenate(word), np.concatenate(before), np.concatenate(counts))
+        answers, at = [], 0
+        for text, few, (n, more) in zip(texts, counts[::2], sizes):
+            sums = np.bincount(text, np.repeat(loss[at:at + n], few.sum(axis=1, dtype=np.int64)))
+            hit = np.flatnonzero(np.bincount(text))
+            answers.append([hit.astype(np.uint16).tobytes(), sums[hit].tobytes(), loss[at + n:at + n + more].tobytes()])
+            at += n + more
+        return pa.table({"bucket": group.column("bucket"), "batch": group.column("batch"), "parts": pa.array(answers, pa.list_(pa.binary()))})
+    return run
 
 
-def _score(shared):
-    """A row for each text, and one for each rare part of its loss."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = utf8(batch.column("text"))
-            of, size = batch.column("of").to_numpy(), batch.column("size").to_numpy()
-            for a, b in text_chunks(offsets):
-                loss, n, rare, text = shared.value.losses(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                spread = mix(of[a:b].view(np.uint64) + np.arange(a, b, dtype=np.uint64)).view(np.int64)  # texts have no key to meet
-                at, none = np.append(np.arange(a, b), a + text), np.zeros(len(rare), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (of[at], size[at], np.append(spread, rare), np.append(loss, none),
-                                           np.append(n, none), np.append(np.ones(b - a, np.int64), none))],
-                    ["of", "size", "key", "base", "n", "copies"])
+def _add_up(first: float, each: float):
+    """Texts of a batch with their words and losses. Equal batches come together; one of them speaks for all."""
+    def run(group: pa.Table) -> pa.Table:
+        parts = dict(zip(group.column("bucket").to_pylist(), group.column("parts").to_pylist()))
+        own = parts.pop(min(parts))
+        of, size, n, places = (np.frombuffer(p, t) for p, t in zip(own, (np.int64, np.int32, np.int64, np.int64)))
+        loss = first * (n > 0) + each * n
+        answers = [parts[b] for b in sorted(parts)]
+        for text, sums, _ in answers:
+            loss[np.frombuffer(text, np.uint16)] += np.frombuffer(sums)
+        often = np.frombuffer(b"".join(a[2] for a in answers))
+        loss += np.bincount(np.frombuffer(own[4], np.uint16), np.repeat(often, places), len(n))
+        return pa.table({"of": of, "size": size, "n": n, "loss": loss})
     return run
 
 
-def score_entropy_difference(docs: DataFrame, models: BigramModels, text: str = "text") -> DataFrame:
+def score_entropy_difference(docs: DataFrame, text: str = "text", target: str = "target", share: float = 1e-6) -> DataFrame:
     """``docs`` with ``n_words`` and ``score``, which replace columns of these names.
 
-    A text without words (or a null) has score 0, as if both models expected
-    it alike. Equal texts are summed up together, which leaves their means as
-    they are.
+    ``target`` is true for texts that the target's model learns from and false
+    for those of the background; texts where it is null are only scored. A
+    text without words (or a null) has score 0, as if both models expected it
+    alike. Words with at least ``share`` of the corpus count as frequent.
     """
     docs = docs.drop("n_words", "score")
     body = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     own = [F.xxhash64(body).alias("__of"), F.octet_length(body).alias("__size")]
-    parts = (docs.select(body.cast("binary").alias("text"), own[0].alias("of"), own[1].alias("size"))
-             .mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(models.frequent)),
-                         "of long, size int, key long, base double, n long, copies long"))
-    loss = F.when(F.col("copies") > 0, F.col("base")).otherwise(F.coalesce("loss", F.lit(0.0)))
-    scores = parts.join(models.rare, "key", "left").groupBy(F.col("of").alias("__of"), F.col("size").alias("__size")).agg(
-        (F.sum("n") / F.sum("copies")).cast("long").alias("n_words"),
-        (F.sum(loss) / F.greatest(F.sum("n"), F.lit(1))).alias("score"))
+    texts = docs.select(body.cast("binary").alias("text"), own[0].alias("of"), own[1].alias("size"),
+                        F.coalesce(F.col(f"`{target}`").cast("int"), F.lit(NEITHER)).alias("role"))
+    corpus = measure(texts.select("text", "role"), share)
+    shared = docs.sparkSession.sparkContext.broadcast(corpus)
+    first = math.log((corpus.texts[1] + SMOOTH) / (corpus.texts[0] + SMOOTH))
+    each = math.log(corpus.total[1] / corpus.total[0])
+    scores = (texts.mapInArrow(_deal(shared), PARTS).groupBy("bucket").applyInArrow(_weigh(shared), PARTS)
+              .groupBy("batch").applyInArrow(_add_up(first, each), "of long, size int, n long, loss double")
+              .groupBy(F.col("of").alias("__of"), F.col("size").alias("__size"))
+              .agg(F.max("n").alias("n_words"), (F.max("loss") / F.greatest(F.max("n"), F.lit(1))).alias("score")))
     return docs.select("*", *own).join(scores, ["__of", "__size"]).select(
         *(F.col(f"`{c}`") for c in docs.columns), "n_words", "score")

@@ -11,7 +11,7 @@ from shoplens.llm import byte_bpe
 from shoplens.llm.automaton import remove_repeated_passages
 from shoplens.llm.collocations import mine_collocations
 from shoplens.llm.decontaminate import find_leaks
-from shoplens.llm.entropy_difference import fit_models, score_entropy_difference
+from shoplens.llm.entropy_difference import score_entropy_difference
 from shoplens.llm.filter_audit import audit_orders, failure_counts
 from shoplens.llm.line_quality import LineQuality, fit_line_quality
 from shoplens.llm.shingle_join import link_similar_texts
@@ -88,10 +88,10 @@ def similar_documents(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def domain_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """How close each document is to those labelled good, by cross-entropy difference."""
-    docs = table(spark, table_dir, "documents").select("doc_id", "text")
-    good = table(spark, table_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("target"))
-    models = fit_models(docs.join(good, "doc_id", "left").select("text", "target"))
-    return score_entropy_difference(docs, models).drop("text")
+    good = table(spark, table_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
+    docs = table(spark, table_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
+    scored = score_entropy_difference(docs.withColumn("target", F.coalesce("good", F.lit(False))))
+    return scored.select("doc_id", "n_words", "score")
 
 
 def similar_vectors(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from shoplens.llm import byte_bpe, vector_join, warc
 from shoplens.llm.decontaminate import find_leaks, masks_for, without_leaks
-from shoplens.llm.entropy_difference import fit_models, score_entropy_difference
+from shoplens.llm.entropy_difference import score_entropy_difference
 from shoplens.llm.license_scan import notices, scan_licenses
 from shoplens.llm.line_quality import fit_line_quality
 from shoplens.llm.shingle_join import band_plan, link_similar_texts
@@ -237,20 +238,20 @@ def test_target_texts_have_lower_scores(spark, share):
     text = lambda low: " ".join(f"w{low + rnd.randrange(60)}" for _ in range(80))
     rows = [(text(0), True) for _ in range(40)] + [(text(40), False) for _ in range(80)]
     table = spark.createDataFrame(rows, "text string, target boolean")
-    models = fit_models(table, share)
     held_out = spark.createDataFrame([(text(0), 1) for _ in range(20)] + [(text(40), 0) for _ in range(20)] + [(t, None) for t in ODD + ODD],
                                      "text string, near int").selectExpr("*", "'x' word", "1 score", "2 n")
-    out = score_entropy_difference(held_out, models).collect()
+    score = lambda corpus: score_entropy_difference(held_out.withColumn("target", F.lit(None).cast("boolean")).unionByName(
+        corpus, allowMissingColumns=True), share=share).where("target is null")
+    out = score(table).collect()
     assert len(out) == 40 + 2 * len(ODD) and all(r.n_words == len((r.text or "").split()) for r in out)
     assert max(r.score for r in out if r.near == 1) < min(r.score for r in out if r.near == 0)
     assert all(r.score == 0 for r in out if not r.n_words)
-    nothing = fit_models(table.limit(0), share)
-    assert score_entropy_difference(held_out, nothing).where("score <> 0").count() == 0
+    assert score(table.limit(0)).where("score <> 0").count() == 0
 
 
 @pytest.mark.parametrize("share", [1e-6, 0.2, 1])
 def test_losses_match_brute_force(spark, share):
-    rows = [("a b a c a b", True), ("a b d e a c", False), ("b b a f", False), ("a b", True), (None, None)]
+    rows = [("a b a c a b", True), ("a b d e a c", False), ("b b a f", False), ("a b", True), (None, False), *[("b a a b", False)] * 70]
     table = spark.createDataFrame(rows, "text string, target boolean")
     split = [((t or "").split(), bool(g)) for t, g in rows]
     every = [w for words, _ in split for w in words]
@@ -262,8 +263,9 @@ def test_losses_match_brute_force(spark, share):
         pair = sum(p == (before, word) for t in texts for p in zip([None, *t], t))
         return -np.log((pair + 100 * single) / (context + 100))
 
-    scored = score_entropy_difference(spark.createDataFrame([("a b z c a",), ("b a f b",), ("d e a c d",)], "text string"),
-                                      fit_models(table, share)).collect()
+    more = spark.createDataFrame([("a b z c a", None), ("b a f b", None), ("d e a c d", None)], table.schema)
+    scored = score_entropy_difference(table.unionByName(more), share=share).where("text is not null").collect()
+    assert len(scored) == 77
     for r in scored:
         words = r.text.split()
         want = [loss(w, b, True) - loss(w, b, False) for b, w in zip([None, *words], words)]
