@@ -36,8 +36,8 @@ SMOOTH = 100.0  # words' worth of trust in single-word counts against pair count
 UNSEEN = 0.5  # added to the count of every word
 START, END = 0, 1  # in place of the word before: the start of a text, and its end, which follows its last word
 OFTEN = 64  # a pair with so many places in a batch is sent as a count; fits a byte below it
-LOAD = 3_000_000  # words that a bucket is meant for
-BATCH = 4 << 20  # bytes of text in a batch
+LOAD = 1_500_000  # words that a bucket is meant for
+BATCH = 8 << 20  # bytes of text in a batch
 REST, TARGET, NEITHER = 0, 1, 2  # what a text is counted for
 PARTS = "bucket int, batch binary, parts array<binary>"
 
@@ -54,9 +54,14 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Different words as ascending hashes, the place of each word among them, and words per text."""
-    starts, ends, per_text = word_bounds(data, offsets)
-    words, places = np.unique(run_hashes(data, starts, ends), return_inverse=True)
-    return words, places, np.diff(per_text)
+    hashes, sizes = [], []
+    for a, b in text_chunks(offsets):
+        part = data[offsets[a]:offsets[b]]
+        starts, ends, per_text = word_bounds(part, offsets[a:b + 1] - offsets[a])
+        hashes.append(run_hashes(part, starts, ends))
+        sizes.append(np.diff(per_text))
+    words, places = np.unique(np.concatenate(hashes), return_inverse=True)
+    return words, places, np.concatenate(sizes)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +158,7 @@ def _deal(shared):
                     words[w[new]].tobytes(), np.diff(np.append(new, len(w))).astype(np.uint32).tobytes(),
                     np.ascontiguousarray(before[a:b][few]).view(np.uint8).reshape(-1, 8)[:, :6].tobytes(),
                     counts[a:b][few].astype(np.uint8).T.tobytes(), text[at][~kept[at]].tobytes(),
-                    words[word[a:b][many]].tobytes(), before[a:b][many].tobytes(), counts[a:b][many].astype(np.int64).tobytes()]))
+                    words[word[a:b][many]].tobytes(), before[a:b][many].tobytes(), counts[a:b][many].astype(np.int32).tobytes()]))
             for a in range(0, len(out), 512):
                 yield _rows(out[a:a + 512])
     return run
@@ -167,18 +172,19 @@ def _rows(rows: list[tuple[int, bytes, list[bytes]]]) -> pa.RecordBatch:
 
 def _losses(corpus: Corpus, word: np.ndarray, before: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Differences of losses of pairs, from what batches counted of them; a pair may come from many batches."""
-    last = before == END
-    _, pair = np.unique(mix(word * np.uint64(0x9E3779B97F4A7C15) + before), return_inverse=True)
-    rest, target = (np.bincount(pair, counts[:, c])[pair] for c in (REST, TARGET))
-    words, at = np.unique(word, return_inverse=True)
-    alone = np.stack([np.bincount(at, counts[:, c] * some, len(words)) for some in (~last, last) for c in (REST, TARGET)], axis=1)
+    _, first, pair = np.unique(mix(word * np.uint64(0x9E3779B97F4A7C15) + before), return_index=True, return_inverse=True)
+    rest, target = (np.bincount(pair, counts[:, c], len(first)) for c in (REST, TARGET))
+    last = before[first] == END
+    words, at = np.unique(word[first], return_inverse=True)
+    alone = np.stack([np.bincount(at, n * some, len(words)) for some in (~last, last) for n in (rest, target)], axis=1)
     known, where = corpus.find(words)
     alone[known] = corpus.counts[where[known]]
     in_rest, in_target, rest_last, target_last = alone.T
     context = np.log((in_target - target_last + SMOOTH) / (in_rest - rest_last + SMOOTH))
     single = np.log((in_rest + UNSEEN) / (in_target + UNSEEN)) + context
     lift = lambda n, of, total: np.log1p(n * total / (SMOOTH * (of[at] + UNSEEN)))
-    return np.where(last, -context[at], single[at] + lift(rest, in_rest, corpus.total[0]) - lift(target, in_target, corpus.total[1]))
+    loss = single[at] + lift(rest, in_rest, corpus.total[0]) - lift(target, in_target, corpus.total[1])
+    return np.where(last, -context[at], loss)[pair]
 
 
 def _weigh(shared):
@@ -193,7 +199,7 @@ def _weigh(shared):
             wide[:, :6] = np.frombuffer(parts[2], np.uint8).reshape(-1, 6)
             word += [np.repeat(np.frombuffer(parts[0], np.uint64), np.frombuffer(parts[1], np.uint32)), np.frombuffer(parts[5], np.uint64)]
             before += [wide.view(np.uint64).ravel(), np.frombuffer(parts[6], np.uint64)]
-            counts += [few, np.frombuffer(parts[7], np.int64).reshape(-1, 3)]
+            counts += [few, np.frombuffer(parts[7], np.int32).reshape(-1, 3)]
             texts.append(np.frombuffer(parts[4], np.uint16))
             sizes.append((len(few), len(word[-1])))
         loss = _losses(shared.value, np.concatenate(word), np.concatenate(before), np.concatenate(counts))

@@ -86,9 +86,14 @@ def similar_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     return link_similar_texts(table(spark, table_dir, "documents").select("doc_id", "text")).drop("text")
 
 
-def domain_scores(spark: SparkSession, table_dir: str) -> DataFrame:
-    """How close each document is to those labelled good, by cross-entropy difference."""
+def domain_scores(spark: SparkSession, table_dir: str, most: int = 4_000_000) -> DataFrame:
+    """How close each document is to those labelled good, by cross-entropy difference.
+
+    Up to ``most`` ids of good documents are sent to every task, so that texts
+    stay where they are; more are joined by a shuffle.
+    """
     good = table(spark, table_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
+    good = F.broadcast(good) if good.count() <= most else good
     docs = table(spark, table_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
     scored = score_entropy_difference(docs.withColumn("target", F.coalesce("good", F.lit(False))))
     return scored.select("doc_id", "n_words", "score")
