@@ -544,7 +544,9 @@ def order_volume_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def return_propensity_model(spark: SparkSession, table_dir: str) -> DataFrame:
     from shoplens.models.propensity import return_propensity
-    return return_propensity(_t(spark, table_dir).events)
+    t = _t(spark, table_dir)
+    shared_dir(spark)
+    return return_propensity(t.events, t.purchases, t.users)
 
 
 def purchase_propensity_model(spark: SparkSession, table_dir: str) -> DataFrame:

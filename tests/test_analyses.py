@@ -1,5 +1,6 @@
 """Analyses without a SQL statement, checked by brute force, round trips and invariants."""
 
+import datetime
 import os
 import tempfile
 from collections import defaultdict
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens import jobs
-from shoplens.models.propensity import purchase_propensity
+from shoplens.models.propensity import purchase_propensity, return_propensity
 from shoplens.plans import approximate, engagement, event_log, funnels, journeys, reporting
 from shoplens.sources.tables import ShopTables
 
@@ -148,6 +149,25 @@ def test_models_produce_scores(spark, data_root):
     assert p.where("cart_probability < 0 or cart_probability > 1").count() == 0 < p.count()
 
 
+def test_return_scores_follow_orders_and_sign_ups(spark):
+    """Accounts made up for the test: all are active alike, and only those that order come back."""
+    day = lambda k: datetime.datetime(2024, 3, 1, 12) + datetime.timedelta(days=k)
+    buyers, others = range(0, 40), range(40, 80)
+    seen = [(u, u * 1000 + k, "view_item", day(k)) for u in buyers for k in range(0, 85, 6)]
+    # The others come for a first day only, a new group of accounts each week.
+    seen += [(1000 * w + u, u * 1000 + w, "view_item", day(7 * w)) for w in range(13) for u in others]
+    events = spark.createDataFrame(seen, "user_id long, session_id long, event_name string, event_time timestamp_ntz")
+    orders = spark.createDataFrame([(n, u, day(k)) for n, (u, k) in enumerate((u, k) for u in buyers for k in range(0, 85, 6))] +
+                                   [(-1, None, day(3)), (-2, 999_999, day(84))], "id long, user_id long, created_timestamp timestamp_ntz")
+    users = spark.createDataFrame([(u, day(-30)) for u in buyers] + [(40, None), (12_041, day(200)), (0, day(-20))],
+                                  "id long, created_timestamp timestamp_ntz")
+    scored = {r.user_id: r for r in return_propensity(events, orders, users).collect()}
+    assert {*buyers} < {*scored} and 999_999 not in scored and None not in scored
+    assert min(scored[u].return_probability for u in buyers) > max(r.return_probability for u, r in scored.items() if u >= 40)
+    assert scored[0].holdout_auc > 0.9
+    assert return_propensity(events.limit(0), orders, users).count() == 0
+
+
 def test_late_cart_adds_do_not_change_what_a_session_is_scored_by(spark, data_root):
     """Events after the first minute of viewing are no features, so without them open sessions score the same."""
     t = ShopTables(spark, os.path.join(data_root, "sf0.01"))
