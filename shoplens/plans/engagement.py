@@ -106,19 +106,15 @@ def approx_daily_distinct_viewers(events: DataFrame, rsd: float = 0.01) -> DataF
 def approx_rolling_distinct_viewers(events: DataFrame, days: int = 7, lg_k: int = 14) -> DataFrame:
     """Trailing-window distinct viewers from daily HLL sketches merged per window.
 
-    One sketch per day (a few kilobytes) is built from the views; each
+    One sketch per day (a few kilobytes) is built from the views where they
+    are read, so no view is shuffled; anonymous views add nothing to it. Each
     report day unions the sketches of its window. Sketches are mergeable, so
     a day's sketch can be stored and reused as the log grows.
     """
-    vd = view_days(events)
-    sketches = (vd.where(F.col("user_id").isNotNull())
-                .groupBy("d").agg(F.hll_sketch_agg("user_id", lg_k).alias("sk")))
+    sketches = named(events, "view_item").groupBy(F.to_date("event_time").alias("d")).agg(F.hll_sketch_agg("user_id", lg_k).alias("sk"))
     spread = sketches.select(F.explode(F.sequence("d", F.date_add("d", days - 1))).alias("ds"), "sk")
-    est = spread.groupBy("ds").agg(F.hll_sketch_estimate(F.hll_union_agg("sk")).alias("est"))
-    cal = event_calendar(events, "event_time").select("ds")
-    report = covered_days(vd, "d", days).join(cal, "ds", "left_semi")
-    return (report.join(est, "ds", "left")
-            .select("ds", F.coalesce("est", F.lit(0)).cast("long").alias("approx_total_user_view_item")))
+    merged = spread.groupBy("ds").agg(F.hll_sketch_estimate(F.hll_union_agg("sk")).cast("long").alias("approx_total_user_view_item"))
+    return merged.join(event_calendar(events, "event_time").select("ds"), "ds", "left_semi")
 
 
 def month_ends(events: DataFrame) -> DataFrame:

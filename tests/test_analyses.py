@@ -149,6 +149,14 @@ def test_models_produce_scores(spark, data_root):
     assert p.where("cart_probability < 0 or cart_probability > 1").count() == 0 < p.count()
 
 
+def test_sketches_of_anonymous_days_are_empty(spark):
+    day = lambda k: datetime.datetime(2024, 3, k, 12)
+    events = spark.createDataFrame([(None, "view_item", day(1)), (5, "view_item", day(4)), (5, "view_item", day(4)), (6, "view_item", day(5)),
+                                    (7, "add_to_cart", day(9))], "user_id long, event_name string, event_time timestamp_ntz")
+    got = {r.ds.day: r[1] for r in engagement.approx_rolling_distinct_viewers(events, days=2).collect()}
+    assert got == {1: 0, 2: 0, 4: 1, 5: 2, 6: 1}
+
+
 def test_return_scores_follow_orders_and_sign_ups(spark):
     """Accounts made up for the test: all are active alike, and only those that order come back."""
     day = lambda k: datetime.datetime(2024, 3, 1, 12) + datetime.timedelta(days=k)
