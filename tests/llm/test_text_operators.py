@@ -272,6 +272,18 @@ def test_losses_match_brute_force(spark, share):
         assert r.score == pytest.approx(np.mean(want), abs=1e-12)
 
 
+def test_scores_of_repeated_long_and_missing_rows(spark):
+    """Equal texts have equal scores wherever they stand, other columns may have any name, and an empty table gives none."""
+    rows = [("a b c " * 400_000, True), *[("a b c", False)] * 300, *[("c b a", True)] * 300, (None, None), ("", True)]
+    table = spark.createDataFrame(rows, "text string, target boolean").selectExpr("*", "1 bucket", "2 batch", "3 `of`", "4 size", "5 k1")
+    out = score_entropy_difference(table.repartition(5)).collect()
+    assert len(out) == len(rows) and len({(r.text, r.n_words, r.score) for r in out}) == 5
+    assert {r.n_words for r in out} == {0, 3, 1_200_000} and {r.score for r in out if not r.n_words} == {0}
+    assert out[0].asDict().keys() == {*table.columns, "n_words", "score"}
+    assert score_entropy_difference(table.limit(0)).count() == 0
+    assert link_similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
 def test_long_words_with_equal_hashes_stay_apart(spark):
     """Two words made so that a polynomial hash can't tell them apart."""
     bits = [bin(i).count("1") % 2 for i in range(2048)]
