@@ -98,9 +98,9 @@ def test_similar_vectors_match_brute_force(spark):
 
 
 def test_similar_vectors_are_found_across_cells(spark, monkeypatch):
-    """So many cells that most hold few vectors: nearly all links are found, and none that isn't one."""
-    monkeypatch.setattr(vector_join, "CELL", 20)
-    vector_join.plan.cache_clear()
+    """Vectors in many tiles, most links right at the threshold: all of them are found, and none that isn't one."""
+    monkeypatch.setattr(vector_join, "TILE", 32 * 150)
+    monkeypatch.setattr(vector_join, "LARGE_TILE", 32 * 150)
     rnd = np.random.default_rng(5)
     base = rnd.standard_normal((500, 32))
     rows = np.concatenate([base, base[:300] + 0.45 * rnd.standard_normal((300, 32)), base[:1] + 0.1 * rnd.standard_normal((200, 32))])
@@ -108,9 +108,7 @@ def test_similar_vectors_are_found_across_cells(spark, monkeypatch):
     want = (unit @ unit.T >= 0.9).sum(axis=1) - 1
     vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
     got = np.array([r.n_links for r in link_similar_vectors(vectors).orderBy("vec_id").collect()])
-    vector_join.plan.cache_clear()
-    assert (got <= want).all() and got.sum() >= 0.97 * want.sum()
-    assert got[:800][want[:800] == 1].mean() >= 0.9
+    assert (got == want).all()
 
 
 def test_leaks_are_found_in_spite_of_replaced_words(spark):
