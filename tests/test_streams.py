@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.plans import funnels, journeys, quality
 from shoplens.sources.schemas import WEB_EVENTS
 from shoplens.sources.tables import ShopTables, table_path
+from shoplens.streaming import feed as feeds
 from shoplens.streaming import ingest, reports, stateful
 from shoplens.streaming.metrics import refresh_daily_metrics
 from shoplens.workspace import job_dir
@@ -113,3 +114,11 @@ def test_streams_begin_with_a_file_without_anything_for_them(spark, tmp_path, st
     deliver((2, 7, "login_start", None), (3, 7, "login_success", None), (4, 7, "view_item", 3))
     got = stream(spark, feed, str(tmp_path / "work"))
     assert rows(got) == rows(stream(spark, feed, str(tmp_path / "fresh"))) and got.count() > 0
+
+
+def test_a_batch_puts_few_files_into_a_folder(spark, tmp_path):
+    """Rows of every date lie in each of 16 partitions."""
+    rows = spark.range(0, 1600, 1, 16).selectExpr("id", "date_add(date'2024-03-01', cast(id % 5 as int)) event_date")
+    feeds.write_batch(rows, str(tmp_path / "t"), 3, "event_date")
+    assert len(list(tmp_path.glob("t/*/*/*.parquet"))) == 5
+    assert spark.read.parquet(str(tmp_path / "t")).where("batch_id = 3").count() == 1600
