@@ -1,6 +1,7 @@
 """The report bundle over a date range."""
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,15 @@ def test_stored_tables_can_be_reports_of_a_date_range(spark, data_root, tmp_path
     assert "2024-09-01" <= str(days[0]) <= str(days[1]) <= "2024-09-30"
 
 
+def test_reports_are_written_at_the_same_time(spark, sf001, tmp_path, monkeypatch):
+    """Each report waits until the other one has begun, too."""
+    both = threading.Barrier(2)
+    for name in ("event_names", "orders_per_day"):
+        monkeypatch.setattr(jobs, name, lambda spark, tables: both.wait(60) is not None and spark.range(3))
+    out = bundle.write_shop_reports(spark, sf001, str(tmp_path), reports=("event_names", "orders_per_day")).collect()
+    assert [(r.report, r.rows) for r in out] == [("event_names", 3), ("orders_per_day", 3)]
+
+
 def test_bundle_names_every_batch_analysis_once():
     assert len({*bundle.REPORTS}) == len(bundle.REPORTS)
     assert all(callable(getattr(jobs, name)) for name in bundle.REPORTS)
