@@ -122,3 +122,27 @@ def test_a_batch_puts_few_files_into_a_folder(spark, tmp_path):
     feeds.write_batch(rows, str(tmp_path / "t"), 3, "event_date")
     assert len(list(tmp_path.glob("t/*/*/*.parquet"))) == 5
     assert spark.read.parquet(str(tmp_path / "t")).where("batch_id = 3").count() == 1600
+
+
+@pytest.mark.parametrize("stream, kept, columns", [
+    (reports.stream_item_views_sliding, [3, 4], {"id", "item_id", "event_name", "event_time"})])
+def test_streams_store_only_what_they_count(spark, tmp_path, stream, kept, columns):
+    """Made-up events; copies of all of them arrive in a later file, with one new event of each sort."""
+    feed, at = str(tmp_path / "feed"), dt.datetime(2024, 3, 1, 0, 10)
+
+    def deliver(*events):
+        rows = [(i, 7, 5, name, at + dt.timedelta(minutes=i), item, at + dt.timedelta(days=i)) for i, name, item in events]
+        spark.createDataFrame(rows, WEB_EVENTS).coalesce(1).write.mode("append").parquet(feed)
+
+    first = [(1, " Login_Start", None), (2, "login_success", None), (3, "VIEW_ITEM", 3), (4, "item_view", 3), (5, "view_item", None)]
+    deliver(*first, *first)
+    stream(spark, feed, str(tmp_path / "work"))
+    stored = spark.read.parquet(str(tmp_path / "work/events"))
+    assert sorted(r.id for r in stored.collect()) == kept
+    assert set(stored.columns) == columns | {"event_date", "batch_id"}
+    deliver(*first, (6, "login_start", None), (7, "item_view", 3))
+    got = stream(spark, feed, str(tmp_path / "work"))
+    assert rows(got) == rows(stream(spark, feed, str(tmp_path / "fresh")))
+    if "views" in got.columns:
+        assert {(r.window_start, r.views) for r in got.collect()} == {
+            (dt.datetime(2024, 2, 29, 23, 15) + dt.timedelta(minutes=15 * i), n) for i, n in enumerate((2, 3, 3, 3, 1))}
