@@ -125,6 +125,7 @@ def test_a_batch_puts_few_files_into_a_folder(spark, tmp_path):
 
 
 @pytest.mark.parametrize("stream, kept, columns", [
+    (stateful.stream_login_funnel, [1, 2], {"id", "session_id", "event_name", "event_time"}),
     (reports.stream_item_views_sliding, [3, 4], {"id", "item_id", "event_name", "event_time"})])
 def test_streams_store_only_what_they_count(spark, tmp_path, stream, kept, columns):
     """Made-up events; copies of all of them arrive in a later file, with one new event of each sort."""
